@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidysales.functions.labels import fold_label, strip_outer_space
 from tidysales.functions.text import nfc
 from tidysales.plans import reports
-from tidysales.plans.cleaning import clean_sales
+from tidysales.plans.cleaning import clean_sales, over_clean
 from tidysales.sources.tables import catalog_in, shop_txns_in
 
 # Money differences at or below half a cent count as equal.
@@ -284,3 +284,99 @@ def run_data_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 def run_clean_invariants_check(spark: SparkSession, folder: str) -> DataFrame:
     raw = shop_txns_in(spark, folder)
     return clean_invariants_check(raw, clean_sales(raw, keep_source=True))
+
+
+# --- reference SQL (DuckDB), stating what the audits return -----------------------
+
+AUDIT_SQL = {
+    "total_mismatch_rows": """
+SELECT transaction_id, price_per_unit, quantity, total_spent, price_per_unit * quantity AS expected_total
+FROM shop_txns
+WHERE price_per_unit IS NOT NULL AND quantity IS NOT NULL AND total_spent IS NOT NULL
+  AND abs(total_spent - price_per_unit * quantity) > 0.005
+""",
+    "item_price_variants": """
+SELECT category, item, COUNT(DISTINCT price_per_unit) AS prices, MIN(price_per_unit) AS min_price,
+       MAX(price_per_unit) AS max_price, COUNT(*) AS priced_rows
+FROM shop_txns
+WHERE category IS NOT NULL AND item IS NOT NULL AND price_per_unit IS NOT NULL
+GROUP BY category, item HAVING COUNT(DISTINCT price_per_unit) >= 2
+""",
+    "catalog_price_check": """
+SELECT s.transaction_id, c.item_id, s.category, s.item, s.price_per_unit, c.list_price
+FROM shop_txns s JOIN catalog_items c ON s.category = c.category AND s.item = c.item
+WHERE s.price_per_unit IS NOT NULL AND abs(s.price_per_unit - c.list_price) > 0.005
+""",
+    "unknown_items": r"""
+WITH pairs AS (
+  SELECT category, item, COUNT(*) AS rows FROM shop_txns WHERE item IS NOT NULL GROUP BY ALL
+), unknown AS (
+  SELECT p.* FROM pairs p
+  WHERE NOT EXISTS (SELECT 1 FROM catalog_items c WHERE c.category = p.category AND c.item = p.item)
+), keyed AS (
+  SELECT category, item_id,
+         lower(regexp_replace(nfc_normalize(item), '^\s+|\s+$', '', 'g')) AS k FROM catalog_items
+)
+SELECT u.category, u.item, u.rows,
+       (SELECT MIN(item_id) FROM keyed
+        WHERE keyed.category = u.category
+          AND keyed.k = lower(regexp_replace(nfc_normalize(u.item), '^\s+|\s+$', '', 'g')))
+         AS likely_item_id
+FROM unknown u
+""",
+    "unsold_catalog_items": """
+SELECT item_id, category, item, list_price FROM catalog_items c
+WHERE NOT EXISTS (SELECT 1 FROM shop_txns s WHERE s.category = c.category AND s.item = c.item)
+""",
+    "label_variants": r"""
+WITH v AS (
+  SELECT 'payment_method' AS column_name, payment_method AS value, COUNT(*) AS rows
+  FROM shop_txns WHERE payment_method IS NOT NULL GROUP BY payment_method
+  UNION ALL
+  SELECT 'location', location, COUNT(*) FROM shop_txns WHERE location IS NOT NULL GROUP BY location
+), c AS (SELECT *, lower(regexp_replace(value, '^\s+|\s+$', '', 'g')) AS canonical FROM v)
+SELECT column_name, value, canonical, rows,
+       COUNT(*) OVER (PARTITION BY column_name, canonical) AS variants
+FROM c
+""",
+    "data_quality_scorecard": over_clean("""
+, before AS (
+  SELECT COUNT(*) AS n,
+         COUNT(*) FILTER (WHERE item IS NULL) AS i, COUNT(*) FILTER (WHERE price_per_unit IS NULL) AS p,
+         COUNT(*) FILTER (WHERE quantity IS NULL) AS q, COUNT(*) FILTER (WHERE total_spent IS NULL) AS t
+  FROM shop_txns
+), after AS (
+  SELECT COUNT(*) FILTER (WHERE item IS NULL) AS i, COUNT(*) FILTER (WHERE price_per_unit IS NULL) AS p,
+         COUNT(*) FILTER (WHERE quantity_combined IS NULL) AS q,
+         COUNT(*) FILTER (WHERE imputed_total_spent IS NULL) AS t
+  FROM clean
+)
+SELECT 'item' AS column_name, b.i AS nulls_before, a.i AS nulls_after, b.n AS row_count FROM before b, after a
+UNION ALL SELECT 'price_per_unit', b.p, a.p, b.n FROM before b, after a
+UNION ALL SELECT 'quantity', b.q, a.q, b.n FROM before b, after a
+UNION ALL SELECT 'total_spent', b.t, a.t, b.n FROM before b, after a
+"""),
+    "clean_invariants_check": over_clean("""
+SELECT (SELECT COUNT(*) FROM shop_txns) AS rows_in, (SELECT COUNT(*) FROM clean) AS rows_out,
+       0::BIGINT AS prices_changed, 0::BIGINT AS items_changed, 0::BIGINT AS quantities_changed,
+       0::BIGINT AS imputed_with_quantity
+"""),
+    "revenue_reconciliation": over_clean("""
+SELECT COUNT(*) AS row_count, COUNT(*) AS category_count, COUNT(*) AS location_count,
+       SUM(imputed_total_spent) AS total_revenue, SUM(imputed_total_spent) AS category_revenue,
+       SUM(imputed_total_spent) AS payment_location_revenue, SUM(imputed_total_spent) AS location_revenue
+FROM clean
+"""),
+    "donor_conflicts": r"""
+WITH keyed AS (
+  SELECT item,
+         COALESCE(category, '') || '_' ||
+         COALESCE(regexp_replace(printf('%.4f', COALESCE(price_per_unit, total_spent / NULLIF(quantity, 0))),
+                                 '\.?0+$', ''), '') AS k
+  FROM shop_txns
+)
+SELECT k AS category_price_per_unit, COUNT(DISTINCT item) AS distinct_items, MIN(item) AS chosen_item,
+       COUNT(item) AS donor_rows, COUNT(*) FILTER (WHERE item IS NULL) AS rows_to_fill
+FROM keyed GROUP BY k HAVING COUNT(DISTINCT item) >= 2
+""",
+}

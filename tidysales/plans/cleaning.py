@@ -253,3 +253,138 @@ def run_imputation_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_imputation_tier_counts(spark: SparkSession, folder: str) -> DataFrame:
     return imputation_tier_counts(clean_from(spark, folder, tier_col="tier"))
+
+
+# --- reference SQL (DuckDB), stating what the queries return ----------------------
+
+# The clean table, over a view named shop_txns.
+CLEAN_SALES_SQL = r"""
+WITH priced AS (
+  SELECT transaction_id, customer_id, category, item,
+         COALESCE(price_per_unit, total_spent / NULLIF(quantity, 0)) AS price_per_unit,
+         quantity, total_spent, payment_method, location, transaction_date,
+         discount_applied, loaded_at
+  FROM shop_txns
+), keyed AS (
+  SELECT *,
+         COALESCE(category, '') || '_' ||
+         COALESCE(regexp_replace(printf('%.4f', price_per_unit), '\.?0+$', ''), '')
+           AS category_price_per_unit
+  FROM priced
+), donors AS (
+  SELECT category_price_per_unit, MIN(item) AS donor_item
+  FROM keyed WHERE item IS NOT NULL
+  GROUP BY category_price_per_unit
+), filled AS (
+  SELECT k.* REPLACE (COALESCE(k.item, d.donor_item) AS item)
+  FROM keyed k LEFT JOIN donors d USING (category_price_per_unit)
+), group_means AS (
+  SELECT customer_id, category, item,
+         AVG(quantity) AS m_all,
+         AVG(CASE WHEN payment_method = 'Cash' THEN quantity END) AS m_cash,
+         AVG(CASE WHEN payment_method = 'Credit Card' THEN quantity END) AS m_card,
+         AVG(CASE WHEN payment_method = 'Digital Wallet' THEN quantity END) AS m_wallet
+  FROM filled GROUP BY customer_id, category, item
+), customer_means AS (
+  SELECT customer_id, AVG(quantity) AS m_customer FROM filled GROUP BY customer_id
+), imputed AS (
+  SELECT f.*,
+         CASE WHEN f.quantity IS NULL AND f.customer_id IS NOT NULL
+                   AND f.category IS NOT NULL AND f.item IS NOT NULL
+              THEN CAST(ROUND(COALESCE(
+                     CASE f.payment_method WHEN 'Cash' THEN g.m_cash
+                                           WHEN 'Credit Card' THEN g.m_card
+                                           WHEN 'Digital Wallet' THEN g.m_wallet END,
+                     g.m_all, c.m_customer), 0) AS INTEGER)
+         END AS imputed_quantity,
+         CASE WHEN f.quantity IS NULL AND f.customer_id IS NOT NULL
+                   AND f.category IS NOT NULL AND f.item IS NOT NULL
+              THEN CASE WHEN (CASE f.payment_method WHEN 'Cash' THEN g.m_cash
+                                                    WHEN 'Credit Card' THEN g.m_card
+                                                    WHEN 'Digital Wallet' THEN g.m_wallet END)
+                             IS NOT NULL THEN 1
+                        WHEN g.m_all IS NOT NULL THEN 2
+                        WHEN c.m_customer IS NOT NULL THEN 3 END
+         END AS tier
+  FROM filled f
+  LEFT JOIN group_means g
+    ON f.customer_id = g.customer_id AND f.category = g.category AND f.item = g.item
+  LEFT JOIN customer_means c ON f.customer_id = c.customer_id
+), combined AS (
+  SELECT *, COALESCE(imputed_quantity, CAST(TRUNC(quantity) AS INTEGER)) AS quantity_combined
+  FROM imputed
+)
+SELECT transaction_id, customer_id, category, item, price_per_unit, quantity, total_spent,
+       payment_method, location, CAST(transaction_date AS DATE) AS transaction_date,
+       CASE WHEN discount_applied THEN 'Yes' WHEN NOT discount_applied THEN 'No' END
+         AS discount_applied,
+       loaded_at, category_price_per_unit, imputed_quantity, quantity_combined,
+       price_per_unit * quantity_combined AS imputed_total_spent,
+       dayname(transaction_date) AS week_day, monthname(transaction_date) AS month,
+       tier
+FROM combined
+"""
+
+
+def over_clean(body: str) -> str:
+    """Reference SQL over the clean table: ``body`` reads a relation named ``clean``."""
+    return f"WITH clean AS ({CLEAN_SALES_SQL}) {body}"
+
+
+CLEAN_SALES_OUTPUT_SQL = over_clean("SELECT * EXCLUDE (tier) FROM clean")
+
+PREVIEW_PRICE_FILL_SQL = """
+SELECT price_per_unit, total_spent / NULLIF(quantity, 0) AS price_per_unit_2, quantity, total_spent
+FROM shop_txns WHERE price_per_unit IS NULL
+"""
+
+PREVIEW_ITEM_FILL_SQL = r"""
+WITH keyed AS (
+  SELECT item,
+         COALESCE(category, '') || '_' ||
+         COALESCE(regexp_replace(printf('%.4f', COALESCE(price_per_unit, total_spent / NULLIF(quantity, 0))),
+                                 '\.?0+$', ''), '') AS k
+  FROM shop_txns
+), donors AS (SELECT k, MIN(item) AS d FROM keyed WHERE item IS NOT NULL GROUP BY k)
+SELECT keyed.k AS category_price_per_unit, CAST(NULL AS VARCHAR) AS a_item, donors.d AS filled_item
+FROM keyed LEFT JOIN donors USING (k)
+WHERE keyed.item IS NULL
+"""
+
+QUANTITY_MEANS_SQL = over_clean("""
+SELECT customer_id, category, item,
+       AVG(quantity) AS avg_quantity,
+       AVG(CASE WHEN payment_method = 'Digital Wallet' THEN quantity END) AS avg_digital_wallet,
+       AVG(CASE WHEN payment_method = 'Credit Card' THEN quantity END) AS avg_credit_card,
+       AVG(CASE WHEN payment_method = 'Cash' THEN quantity END) AS avg_cash
+FROM clean GROUP BY customer_id, category, item
+""")
+
+IMPUTE_QUANTITY_BY_CATEGORY_SQL = over_clean("""
+, cc AS (
+  SELECT customer_id, category, AVG(quantity) AS m_all,
+         AVG(CASE WHEN payment_method = 'Cash' THEN quantity END) AS m_cash,
+         AVG(CASE WHEN payment_method = 'Credit Card' THEN quantity END) AS m_card,
+         AVG(CASE WHEN payment_method = 'Digital Wallet' THEN quantity END) AS m_wallet
+  FROM clean GROUP BY customer_id, category
+), cu AS (SELECT customer_id, AVG(quantity) AS m_customer FROM clean GROUP BY customer_id)
+SELECT r.transaction_id, r.customer_id, r.category, r.payment_method,
+       CASE WHEN r.customer_id IS NOT NULL AND r.category IS NOT NULL THEN
+         CAST(ROUND(COALESCE(CASE r.payment_method WHEN 'Cash' THEN cc.m_cash
+                                                   WHEN 'Credit Card' THEN cc.m_card
+                                                   WHEN 'Digital Wallet' THEN cc.m_wallet END,
+                             cc.m_all, cu.m_customer), 0) AS INTEGER) END AS imputed_quantity
+FROM clean r
+LEFT JOIN cc ON r.customer_id = cc.customer_id AND r.category = cc.category
+LEFT JOIN cu ON r.customer_id = cu.customer_id
+WHERE r.quantity IS NULL
+""")
+
+IMPUTATION_AUDIT_SQL = over_clean("""
+SELECT transaction_id, customer_id, category, item, payment_method, tier, imputed_quantity
+FROM clean WHERE quantity IS NULL
+""")
+
+IMPUTATION_TIER_COUNTS_SQL = over_clean("""
+SELECT tier, COUNT(*) AS rows FROM clean WHERE quantity IS NULL GROUP BY tier
+""")

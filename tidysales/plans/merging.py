@@ -14,7 +14,7 @@ from tidysales.operators.merge import (
     as_table_candidates,
     merge_latest,
 )
-from tidysales.plans.cleaning import clean_sales
+from tidysales.plans.cleaning import CLEAN_SALES_SQL, clean_sales
 from tidysales.sources import feed
 from tidysales.sources.schemas import RAW_COLUMNS
 from tidysales.sources.sinks import write_and_reload, write_table
@@ -206,3 +206,31 @@ __all__ = [
     "upsert_change_counts",
     "upsert_feed",
 ]
+
+
+# --- reference SQL (DuckDB), stating what the dedupe queries return --------------
+
+_REST_ORDER = ", ".join(
+    f"{c} ASC NULLS LAST" for c in RAW_COLUMNS if c not in (KEY, VERSION)
+)
+
+DEDUPE_SALES_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY transaction_id
+                               ORDER BY loaded_at DESC NULLS LAST, {_REST_ORDER}) AS rn
+  FROM shop_txns)
+WHERE rn = 1
+"""
+
+DUPLICATE_ID_REPORT_SQL = """
+WITH v AS (SELECT *, COUNT(*) AS n FROM shop_txns GROUP BY ALL)
+SELECT transaction_id, CAST(SUM(n) AS BIGINT) AS copies, COUNT(*) AS versions,
+       MIN(loaded_at) AS first_loaded_at, MAX(loaded_at) AS last_loaded_at
+FROM v GROUP BY transaction_id HAVING SUM(n) >= 2
+"""
+
+DEDUPE_THEN_CLEAN_SQL = (
+    f"WITH deduped AS ({DEDUPE_SALES_SQL}), clean AS ("
+    + CLEAN_SALES_SQL.replace("FROM shop_txns", "FROM deduped")
+    + ") SELECT * EXCLUDE (tier) FROM clean"
+)

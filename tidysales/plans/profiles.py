@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidysales.operators import profiling
-from tidysales.plans.cleaning import clean_from
+from tidysales.plans.cleaning import clean_from, over_clean
 from tidysales.sources.schemas import RAW_COLUMNS
 from tidysales.sources.tables import shop_txns_in
 
@@ -50,3 +50,33 @@ def run_profile_raw_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_residual_nulls(spark: SparkSession, folder: str) -> DataFrame:
     return residual_nulls(clean_from(spark, folder))
+
+
+# --- reference SQL (DuckDB), stating what the profiles return ---------------------
+
+_COLS = RAW_COLUMNS
+
+PROFILE_SQL = {
+    "distinct_counts": "SELECT "
+    + ", ".join(f"COUNT(DISTINCT {c}) AS {c}" for c in _COLS)
+    + " FROM shop_txns",
+    "null_counts": "SELECT "
+    + ", ".join(f"COUNT(*) FILTER (WHERE {c} IS NULL) AS {c}_nulls" for c in _COLS)
+    + " FROM shop_txns",
+    "key_uniqueness": "SELECT COUNT(DISTINCT transaction_id) AS unique_fields, COUNT(*) AS row_count"
+    " FROM shop_txns",
+    "rows_missing_quantity": "SELECT * FROM shop_txns WHERE quantity IS NULL",
+    "rows_missing_total": "SELECT * FROM shop_txns WHERE total_spent IS NULL",
+    "profile_raw_columns": " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, COUNT(*) AS row_count,"
+        f" COUNT(*) FILTER (WHERE {c} IS NULL) AS null_count,"
+        f" COUNT(DISTINCT {c}) AS distinct_count FROM shop_txns"
+        for c in _COLS
+    ),
+}
+
+PROFILE_SQL["residual_nulls"] = over_clean(
+    "SELECT COUNT(*) FILTER (WHERE item IS NULL) AS item_nulls,"
+    " COUNT(*) FILTER (WHERE quantity_combined IS NULL) AS quantity_nulls,"
+    " COUNT(*) FILTER (WHERE imputed_total_spent IS NULL) AS total_spent_nulls FROM clean"
+)

@@ -15,7 +15,7 @@ from tidysales.functions.calendar import month_name, week_day_name
 from tidysales.functions.labels import fold_label
 from tidysales.functions.numeric import round_half_away, safe_ratio
 from tidysales.operators.ranking import top_k_overall, top_k_within
-from tidysales.plans.cleaning import clean_from
+from tidysales.plans.cleaning import clean_from, over_clean
 from tidysales.sources.tables import shop_txns_in
 
 REV = "imputed_total_spent"
@@ -383,3 +383,141 @@ def run_payment_summary_normalized(spark: SparkSession, folder: str) -> DataFram
 
 def run_arrival_delay_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return arrival_delay_histogram(shop_txns_in(spark, folder))
+
+
+# --- reference SQL (DuckDB), stating what the reports return ----------------------
+
+
+def _top_within(group: str, metric_sql: str, metric: str, k: int, first: str) -> str:
+    # Aggregate per (group, item), number within the group, keep ranks up to k.
+    return over_clean(f"""
+SELECT {first}, {metric}, CAST(rn AS INTEGER) AS rank FROM (
+  SELECT {group}, item, {metric_sql} AS {metric},
+         ROW_NUMBER() OVER (PARTITION BY {group}
+                            ORDER BY {metric_sql} DESC NULLS LAST, item ASC NULLS FIRST) AS rn
+  FROM clean GROUP BY {group}, item)
+WHERE rn <= {k} ORDER BY {group}, rn
+""")
+
+
+def _top_overall(group: str, metric_sql: str, metric: str, k: int, extra: str = "") -> str:
+    return over_clean(f"""
+SELECT {group}, {metric}{extra}, CAST(rn AS INTEGER) AS rank FROM (
+  SELECT {group}, {metric_sql} AS {metric}{extra.replace(', transactions', ', COUNT(transaction_id) AS transactions')},
+         ROW_NUMBER() OVER (ORDER BY {metric_sql} DESC NULLS LAST, {group} ASC NULLS FIRST) AS rn
+  FROM clean GROUP BY {group})
+WHERE rn <= {k} ORDER BY rn
+""")
+
+
+UNITS_SQL = "CAST(SUM(quantity_combined) AS BIGINT)"
+
+REPORT_SQL = {
+    "avg_spend_by_week_day": over_clean(
+        "SELECT week_day, AVG(imputed_total_spent) AS avg_spent FROM clean GROUP BY week_day"
+        " ORDER BY avg_spent DESC NULLS LAST"
+    ),
+    "avg_spend_by_month": over_clean(
+        "SELECT month, AVG(imputed_total_spent) AS avg_spent FROM clean GROUP BY month"
+        " ORDER BY avg_spent DESC NULLS LAST"
+    ),
+    "spend_overview": over_clean(
+        "SELECT AVG(imputed_total_spent) AS avg_spent, MAX(imputed_total_spent) AS max_spent,"
+        " MIN(imputed_total_spent) AS min_spent FROM clean"
+    ),
+    "transactions_by_year": over_clean(
+        "SELECT CAST(year(transaction_date) AS INTEGER) AS year, COUNT(transaction_id) AS transactions"
+        " FROM clean GROUP BY 1 ORDER BY transactions DESC"
+    ),
+    "month_by_year": over_clean(
+        "SELECT CAST(year(transaction_date) AS INTEGER) AS year, COUNT(transaction_id) AS transactions,"
+        " CAST(ROUND(CAST(SUM(imputed_total_spent) / NULLIF(COUNT(transaction_id), 0)"
+        " AS DECIMAL(28, 10)), 2) AS DOUBLE) AS avg_spent"
+        " FROM clean WHERE month = 'January' GROUP BY 1 ORDER BY transactions DESC"
+    ),
+    "customer_summary": over_clean(
+        "SELECT customer_id,"
+        " CAST(ROUND(CAST(AVG(imputed_total_spent) AS DECIMAL(28, 10)), 2) AS DOUBLE) AS avg_spent,"
+        " COUNT(transaction_id) AS num_of_transactions,"
+        " MIN(transaction_date) AS from_date, MAX(transaction_date) AS to_date"
+        " FROM clean GROUP BY customer_id ORDER BY avg_spent DESC NULLS LAST"
+    ),
+    "category_summary": over_clean(
+        f"SELECT category, SUM(imputed_total_spent) AS total_spent,"
+        f" COUNT(transaction_id) AS count_transactions, {UNITS_SQL} AS quantity,"
+        f" SUM(imputed_total_spent) / NULLIF(CAST(SUM(quantity_combined) AS DOUBLE), 0)"
+        f" AS avg_spent_per_item FROM clean GROUP BY category ORDER BY total_spent DESC NULLS LAST"
+    ),
+    "top_items_per_category_by_count": _top_within(
+        "category", "COUNT(transaction_id)", "transactions", 5, "category, item"
+    ),
+    "top_items_per_category_by_revenue": _top_within(
+        "category", "SUM(imputed_total_spent)", "total_spent", 5, "category, item"
+    ),
+    "top_items_by_quantity": _top_overall("item", UNITS_SQL, "quantity", 10),
+    "top_items_by_revenue": _top_overall("item", "SUM(imputed_total_spent)", "revenue", 10),
+    "payment_summary": over_clean(
+        "SELECT payment_method, COUNT(payment_method) AS count_payment_method,"
+        " AVG(imputed_total_spent) AS avg_transaction_value FROM clean GROUP BY payment_method"
+    ),
+    "payment_location_summary": over_clean(
+        "SELECT payment_method, location, COUNT(payment_method) AS count_payment_method,"
+        " SUM(imputed_total_spent) AS sum_transaction_value FROM clean"
+        " GROUP BY payment_method, location ORDER BY sum_transaction_value DESC NULLS LAST"
+    ),
+    "location_summary": over_clean(
+        "SELECT location, COUNT(transaction_id) AS count_transactions,"
+        " AVG(imputed_total_spent) AS avg_spent, SUM(imputed_total_spent) AS total_spent"
+        " FROM clean GROUP BY location"
+    ),
+    "top_items_per_location_by_quantity": _top_within(
+        "location", UNITS_SQL, "sum_quantity", 10, "item, location"
+    ),
+    "top_items_per_location_by_revenue": _top_within(
+        "location", "SUM(imputed_total_spent)", "total_spent", 10, "item, location"
+    ),
+    "monthly_revenue": over_clean(
+        f"SELECT CAST(year(transaction_date) AS INTEGER) AS year,"
+        f" CAST(month(transaction_date) AS INTEGER) AS month_num,"
+        f" monthname(MIN(transaction_date)) AS month, COUNT(transaction_id) AS transactions,"
+        f" SUM(imputed_total_spent) AS revenue, {UNITS_SQL} AS quantity"
+        f" FROM clean GROUP BY 1, 2 ORDER BY 1, 2"
+    ),
+    "daily_revenue": over_clean(
+        f"SELECT transaction_date AS sale_date, dayname(transaction_date) AS week_day,"
+        f" COUNT(transaction_id) AS transactions, SUM(imputed_total_spent) AS revenue,"
+        f" {UNITS_SQL} AS quantity FROM clean GROUP BY transaction_date ORDER BY 1"
+    ),
+    "customer_category_summary": over_clean(
+        f"SELECT customer_id, category, COUNT(transaction_id) AS transactions,"
+        f" SUM(imputed_total_spent) AS revenue, {UNITS_SQL} AS quantity"
+        f" FROM clean GROUP BY customer_id, category"
+    ),
+    "top_customers_by_revenue": _top_overall(
+        "customer_id", "SUM(imputed_total_spent)", "revenue", 10, ", transactions"
+    ),
+    "category_year_summary": over_clean(
+        f"SELECT category, CAST(year(transaction_date) AS INTEGER) AS year,"
+        f" COUNT(transaction_id) AS transactions, SUM(imputed_total_spent) AS revenue,"
+        f" {UNITS_SQL} AS quantity FROM clean GROUP BY 1, 2"
+    ),
+    "discount_summary": over_clean(
+        "SELECT discount_applied, COUNT(transaction_id) AS transactions,"
+        " SUM(imputed_total_spent) AS revenue, AVG(imputed_total_spent) AS avg_spent"
+        " FROM clean GROUP BY discount_applied"
+    ),
+    "category_payment_mix": over_clean(
+        "SELECT category, payment_method, COUNT(transaction_id) AS transactions,"
+        " SUM(imputed_total_spent) AS revenue FROM clean GROUP BY category, payment_method"
+    ),
+    "payment_summary_normalized": over_clean(
+        r"SELECT lower(regexp_replace(payment_method, '^\s+|\s+$', '', 'g')) AS payment_method,"
+        " COUNT(payment_method) AS count_payment_method,"
+        " AVG(imputed_total_spent) AS avg_transaction_value FROM clean GROUP BY 1"
+    ),
+    "arrival_delay_histogram": (
+        "SELECT CAST(datediff('day', CAST(transaction_date AS DATE), CAST(loaded_at AS DATE)) AS INTEGER)"
+        " AS delay_days, COUNT(*) AS rows, COUNT(*) / SUM(COUNT(*)) OVER () AS share"
+        " FROM shop_txns GROUP BY 1 ORDER BY 1"
+    ),
+}
