@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidysales.functions.numeric import round_half_away, safe_ratio
-from tidysales.operators.lookup import DEFAULT_BROADCAST_ROWS, materialize_lookup
+from tidysales.operators.lookup import DEFAULT_BROADCAST_ROWS, Lookup, materialize_lookup
 
 
 def fill_from_ratio(df: DataFrame, target: str, numerator: str, denominator: str) -> DataFrame:
@@ -72,6 +72,11 @@ def conditional_means(
     return df.groupBy(*keys).agg(F.avg(value).alias(overall), *level_means)
 
 
+def method_mean_names(methods: Sequence[str]) -> dict[str, str]:
+    """Column names of the per-method means inside the group-mean lookup."""
+    return {m: f"_mean_{i}" for i, m in enumerate(methods)}
+
+
 def impute_from_means(
     df: DataFrame,
     value: str,
@@ -96,17 +101,13 @@ def impute_from_means(
     rounded half away from zero. ``tier_col``, when given, records which tier gave
     the value (NULL when none did).
 
-    The means are aggregated once and materialised as size-checked lookups. When
-    both fit in a broadcast the table is imputed in one pass; otherwise only the rows
-    that need a value are shuffled to the means and the rest pass straight through.
+    The means are aggregated once and materialised as size-checked lookups.
     """
-    level_names = {m: f"_mean_{i}" for i, m in enumerate(methods)}
     known = df.where(F.col(value).isNotNull())
     keys_known = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in group_keys])
-
     group_means = materialize_lookup(
         conditional_means(
-            known.where(keys_known), group_keys, value, method_col, level_names, "_mean_group"
+            known.where(keys_known), group_keys, value, method_col, method_mean_names(methods), "_mean_group"
         ),
         max_broadcast_rows,
     )
@@ -116,7 +117,32 @@ def impute_from_means(
         .agg(F.avg(value).alias("_mean_fallback")),
         max_broadcast_rows,
     )
+    return impute_with_lookups(
+        df, value, group_keys, method_col, methods, fallback_key, out_col, tier_col, group_means, fallback_means
+    )
+
+
+def impute_with_lookups(
+    df: DataFrame,
+    value: str,
+    group_keys: Sequence[str],
+    method_col: str,
+    methods: Sequence[str],
+    fallback_key: str,
+    out_col: str,
+    tier_col: str | None,
+    group_means: Lookup,
+    fallback_means: Lookup,
+) -> DataFrame:
+    """Tiered imputation given the mean lookups (see :func:`impute_from_means`).
 
+    ``group_means`` holds ``group_keys``, ``_mean_group`` and one ``_mean_<i>`` per
+    method; ``fallback_means`` holds ``fallback_key`` and ``_mean_fallback``. When
+    both fit in a broadcast the table is imputed in one pass; otherwise only the rows
+    that need a value are shuffled to the means and the rest pass straight through.
+    """
+    level_names = method_mean_names(methods)
+    keys_known = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in group_keys])
     needs = F.col(value).isNull() & keys_known
     own_method: Column = F.lit(None).cast("double")
     for method, name in reversed(list(level_names.items())):

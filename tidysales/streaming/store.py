@@ -1,0 +1,94 @@
+"""Tables that micro-batches update in place.
+
+Two building blocks for ``foreachBatch`` sinks, both safe to replay: Structured
+Streaming may run a micro-batch again after a failure, and writing it again must
+leave the same table.
+
+* :func:`upsert_buckets` – a keyed table, hash-bucketed on the key. A batch rewrites
+  only the buckets its keys fall in (dynamic partition overwrite); per key the
+  preferred row of the stored and the new rows is kept, an idempotent choice.
+* :func:`write_batch_part` – one partition per batch id, replaced as a whole, for
+  append-like logs (accepted rows, quarantine, per-batch deltas).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidysales.operators.dedupe import best_per_key
+
+BUCKET = "_bucket"
+BATCH = "batch_id"
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    """Stable hash bucket of the key columns."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was written there yet."""
+    try:
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        return reader.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def upsert_buckets(
+    spark: SparkSession,
+    rows: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    buckets: int,
+) -> None:
+    """Merge ``rows`` into the keyed table at ``path``: per key the row first in ``order`` wins.
+
+    Only the buckets that ``rows`` touch are read and rewritten. The set of touched
+    buckets is at most ``buckets`` numbers, so it is fetched to the driver to prune
+    the read to those partitions.
+    """
+    incoming = rows.withColumn(BUCKET, bucket_of(keys, buckets))
+    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    stored = read_if_exists(spark, path)
+    candidates = incoming
+    if stored is not None:
+        current = stored.where(F.col(BUCKET).isin(touched)).select(*incoming.columns)
+        candidates = current.unionByName(incoming)
+    merged = best_per_key(candidates, list(keys), order)
+    (
+        merged.repartition(BUCKET)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+
+
+def write_batch_part(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write ``df`` as the partition of ``batch_id``, replacing an earlier attempt."""
+    (
+        df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH)
+        .parquet(path)
+    )
+
+
+def batch_part_exists(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """Whether the partition of ``batch_id`` was already committed at ``path``."""
+    return read_if_exists(spark, f"{path}/{BATCH}={batch_id}") is not None
+
+
+def read_without(spark: SparkSession, path: str, drop: Sequence[str], schema=None) -> DataFrame | None:
+    """Read a stored table and drop its bookkeeping columns."""
+    df = read_if_exists(spark, path, schema)
+    return None if df is None else df.drop(*drop)
