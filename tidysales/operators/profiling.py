@@ -19,14 +19,32 @@ def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
 
 
 def approx_distinct_counts(
-    df: DataFrame, cols: Sequence[str] | None = None, rsd: float = 0.01
+    df: DataFrame, cols: Sequence[str] | None = None, rsd: float = 0.02
 ) -> DataFrame:
     """One row: a HyperLogLog++ estimate of each column's distinct non-NULL values.
 
-    No expansion and a fixed-size sketch per column, whatever the table size.
+    Each value is reduced to a 64-bit hash and the columns are stacked, so a single
+    sketch definition serves every column (one small aggregation buffer per column
+    per task) and the shuffle carries one sketch per column and task.
     """
     cols = list(cols or df.columns)
-    return df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(c) for c in cols])
+    hashed = df.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("c"), F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h"))
+                    for i, c in enumerate(cols)
+                ]
+            )
+        ).alias("_v")
+    )
+    per_col = hashed.groupBy(F.col("_v.c").alias("c")).agg(
+        F.approx_count_distinct(F.col("_v.h"), rsd).alias("n")
+    )
+    wide = per_col.agg(
+        *[F.coalesce(F.max(F.when(F.col("c") == i, F.col("n"))), F.lit(0)).alias(c) for i, c in enumerate(cols)]
+    )
+    return wide
 
 
 def null_counts(df: DataFrame, cols: Sequence[str] | None = None, suffix: str = "_nulls") -> DataFrame:

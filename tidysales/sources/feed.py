@@ -67,40 +67,48 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     Output columns: file_name, line_no, received_at, line, status, reason, then the
     11 typed fields and ``loaded_at`` (the file's ``received_at``).
+
+    The work is staged so that each costly expression (the split, the unquoting,
+    the date parse) is computed once per line and later steps read its result.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    skipped = (text == "") | (text == F.lit(FEED_HEADER))
-    raw_fields = F.split(text, _SEPARATOR, -1)
-    fields = {name: _unquote(F.get(F.col("_fields"), i)) for i, name in enumerate(FEED_FIELDS)}
-
-    staged = lines.withColumn("_text", text).withColumn("_skipped", skipped).withColumn(
-        "_fields", raw_fields
+    stage1 = lines.select(
+        "file_name",
+        "line_no",
+        "received_at",
+        "line",
+        text.alias("_text"),
+    )
+    skipped = (F.col("_text") == "") | (F.col("_text") == F.lit(FEED_HEADER))
+    raw_fields = F.split(F.col("_text"), _SEPARATOR, -1)
+    shaped = F.col("_text").rlike(_WELL_FORMED) & (F.size(raw_fields) == len(FEED_FIELDS))
+    stage2 = stage1.select(
+        "file_name",
+        "line_no",
+        "received_at",
+        "line",
+        skipped.alias("_skipped"),
+        F.when(~skipped & shaped, F.transform(raw_fields, _unquote)).alias("_fields"),
     )
-    shaped = F.col("_text").rlike(_WELL_FORMED) & (F.size(F.col("_fields")) == len(FEED_FIELDS))
-    staged = staged.withColumn("_shaped", shaped)
-    for name, value in fields.items():
-        staged = staged.withColumn(f"_f_{name}", F.when(F.col("_shaped"), value))
 
     def f(name: str) -> Column:
-        return F.col(f"_f_{name}")
+        return F.get(F.col("_fields"), FEED_FIELDS.index(name))
 
     number_ok = None
     for name in _NUMERIC_FIELDS:
         ok = (f(name) == "") | f(name).rlike(_NUMBER)
         number_ok = ok if number_ok is None else number_ok & ok
-    ts = _parse_timestamp(f("transaction_date"))
     flag = F.lower(f("discount_applied"))
+    stage3 = stage2.select("*", _parse_timestamp(f("transaction_date")).alias("_ts"))
     reason = (
         F.when(F.col("_skipped"), F.lit(None))
-        .when(~F.col("_shaped"), "field_count")
+        .when(F.col("_fields").isNull(), "field_count")
         .when(f("transaction_id") == "", "missing_id")
         .when(~number_ok, "bad_number")
-        .when(ts.isNull(), "bad_date")
+        .when(F.col("_ts").isNull(), "bad_date")
         .when(~((f("discount_applied") == "") | flag.isin(*_FLAGS)), "bad_flag")
     )
-    status = (
-        F.when(F.col("_skipped"), "skipped").when(reason.isNull(), "accepted").otherwise("rejected")
-    )
+    status = F.when(F.col("_skipped"), "skipped").when(reason.isNull(), "accepted").otherwise("rejected")
 
     def text_or_null(name: str) -> Column:
         return F.when(f(name) != "", f(name))
@@ -109,13 +117,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     typed += [f(n).try_cast("double").alias(n) for n in _NUMERIC_FIELDS]
     typed += [text_or_null(n).alias(n) for n in ("payment_method", "location")]
     typed += [
-        ts.alias("transaction_date"),
+        F.col("_ts").alias("transaction_date"),
         F.when(flag.isin("true", "1"), True).when(flag.isin("false", "0"), False).alias("discount_applied"),
         F.col("received_at").alias("loaded_at"),
     ]
-    staged = staged.withColumn("reason", reason).withColumn("status", status)
-    accepted = F.col("status") == "accepted"
-    return staged.select("file_name", "line_no", "received_at", "line", "status", "reason", *typed)
+    stage4 = stage3.select("*", reason.alias("reason")).select("*", status.alias("status"))
+    return stage4.select("file_name", "line_no", "received_at", "line", "status", "reason", *typed)
 
 
 def accepted_rows(classified: DataFrame) -> DataFrame:
