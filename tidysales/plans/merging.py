@@ -234,3 +234,19 @@ DEDUPE_THEN_CLEAN_SQL = (
     + CLEAN_SALES_SQL.replace("FROM shop_txns", "FROM deduped")
     + ") SELECT * EXCLUDE (tier) FROM clean"
 )
+
+# The merge over views shop_txns and feed_rows (accepted feed rows with file_name, line_no).
+UPSERT_FEED_SQL = f"""
+WITH candidates AS (
+  SELECT *, 0 AS src, CAST(NULL AS VARCHAR) AS src_file, CAST(NULL AS BIGINT) AS src_line FROM shop_txns
+  UNION ALL
+  SELECT * EXCLUDE (file_name, line_no), 1, file_name, line_no FROM feed_rows
+)
+SELECT * EXCLUDE (src, src_file, src_line, rn) FROM (
+  SELECT *, ROW_NUMBER() OVER (
+           PARTITION BY transaction_id
+           ORDER BY loaded_at DESC NULLS LAST, src DESC, src_file DESC NULLS LAST,
+                    src_line DESC NULLS LAST, {_REST_ORDER}) AS rn
+  FROM candidates)
+WHERE rn = 1
+"""
