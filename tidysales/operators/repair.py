@@ -44,10 +44,14 @@ def fill_from_donor(
     """Fill a NULL ``value`` with the donor value of rows sharing ``key``.
 
     Rows without a donor keep their NULL. The row count never changes: donors hold
-    exactly one row per key.
+    exactly one row per key. Only keys that some row needs are kept in the lookup,
+    so its size follows the rows to repair, not the table.
     """
     donor_col = f"_donor_{value}"
-    donors = materialize_lookup(donor_values(df, key, value, donor_col), max_broadcast_rows)
+    wanted = df.where(F.col(value).isNull()).select(key).distinct()
+    donors = materialize_lookup(
+        donor_values(df, key, value, donor_col).join(wanted, on=key, how="left_semi"), max_broadcast_rows
+    )
     joined = df.join(donors.side(), on=key, how="left")
     return joined.withColumn(value, F.coalesce(F.col(value), F.col(donor_col))).select(*df.columns)
 
@@ -101,20 +105,24 @@ def impute_from_means(
     rounded half away from zero. ``tier_col``, when given, records which tier gave
     the value (NULL when none did).
 
-    The means are aggregated once and materialised as size-checked lookups.
+    The means are aggregated once and materialised as size-checked lookups that
+    keep only the groups and fallback keys of rows needing a value; both sides of
+    that semi-join are aggregated on the same keys, so it adds no shuffle.
     """
     known = df.where(F.col(value).isNotNull())
     keys_known = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in group_keys])
+    needing = df.where(F.col(value).isNull() & keys_known)
     group_means = materialize_lookup(
         conditional_means(
             known.where(keys_known), group_keys, value, method_col, method_mean_names(methods), "_mean_group"
-        ),
+        ).join(needing.select(*group_keys).distinct(), on=list(group_keys), how="left_semi"),
         max_broadcast_rows,
     )
     fallback_means = materialize_lookup(
         known.where(F.col(fallback_key).isNotNull())
         .groupBy(fallback_key)
-        .agg(F.avg(value).alias("_mean_fallback")),
+        .agg(F.avg(value).alias("_mean_fallback"))
+        .join(needing.select(fallback_key).distinct(), on=fallback_key, how="left_semi"),
         max_broadcast_rows,
     )
     return impute_with_lookups(

@@ -122,7 +122,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.col("received_at").alias("loaded_at"),
     ]
     stage4 = stage3.select("*", reason.alias("reason")).select("*", status.alias("status"))
-    return stage4.select("file_name", "line_no", "received_at", "line", "status", "reason", *typed)
+    out = [F.col(c) for c in ("file_name", "line_no", "received_at", "line", "status", "reason")] + typed
+    # The result leaves through a one-element generator. A filter on status or
+    # reason cannot be pushed below a generator, so callers that keep only accepted
+    # or rejected lines still parse each line once, instead of having the whole
+    # parse inlined into their filter.
+    return stage4.select(F.inline(F.array(F.struct(*out))))
 
 
 def accepted_rows(classified: DataFrame) -> DataFrame:
