@@ -26,13 +26,19 @@ def fill_from_ratio(df: DataFrame, target: str, numerator: str, denominator: str
 
 
 def donor_values(df: DataFrame, key: str, value: str, donor_col: str) -> DataFrame:
-    """Per ``key``: the least non-NULL ``value`` (code-point order) among its rows.
+    """Per ``key`` that has a row missing ``value``: the least non-NULL ``value``
+    (code-point order) among its rows. Keys without a donor are left out.
 
     The distinct (key, value) pairs are taken first, with map-side combining, so the
-    final ``min`` sees one row per pair rather than one per transaction.
+    final ``min`` sees one row per pair rather than one per transaction; the pair
+    with a NULL value marks the key as wanted. One scan, and a lookup whose size
+    follows the rows to repair rather than the table.
     """
-    pairs = df.where(F.col(value).isNotNull()).select(key, value).distinct()
-    return pairs.groupBy(key).agg(F.min(value).alias(donor_col))
+    pairs = df.select(key, value).distinct()
+    per_key = pairs.groupBy(key).agg(
+        F.min(value).alias(donor_col), F.max(F.col(value).isNull()).alias("_wanted")
+    )
+    return per_key.where(F.col("_wanted") & F.col(donor_col).isNotNull()).drop("_wanted")
 
 
 def fill_from_donor(
@@ -44,16 +50,19 @@ def fill_from_donor(
     """Fill a NULL ``value`` with the donor value of rows sharing ``key``.
 
     Rows without a donor keep their NULL. The row count never changes: donors hold
-    exactly one row per key. Only keys that some row needs are kept in the lookup,
-    so its size follows the rows to repair, not the table.
+    exactly one row per key.
     """
     donor_col = f"_donor_{value}"
-    wanted = df.where(F.col(value).isNull()).select(key).distinct()
-    donors = materialize_lookup(
-        donor_values(df, key, value, donor_col).join(wanted, on=key, how="left_semi"), max_broadcast_rows
-    )
-    joined = df.join(donors.side(), on=key, how="left")
-    return joined.withColumn(value, F.coalesce(F.col(value), F.col(donor_col))).select(*df.columns)
+    donors = materialize_lookup(donor_values(df, key, value, donor_col), max_broadcast_rows)
+
+    def attach(rows: DataFrame) -> DataFrame:
+        joined = rows.join(donors.side(), on=key, how="left")
+        return joined.withColumn(value, F.coalesce(F.col(value), F.col(donor_col))).select(*df.columns)
+
+    if donors.small:
+        return attach(df)
+    # Too large to broadcast: only rows missing the value are shuffled to the donors.
+    return attach(df.where(F.col(value).isNull())).unionByName(df.where(F.col(value).isNotNull()))
 
 
 def conditional_means(
@@ -63,17 +72,19 @@ def conditional_means(
     by: str,
     levels: Mapping[str, str],
     overall: str,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per distinct ``keys``: the mean of ``value`` overall and for each level.
 
     ``levels`` maps a value of column ``by`` to the name of its mean column. Means
-    ignore NULLs and are NULL when the group has no value.
+    ignore NULLs and are NULL when the group has no value. ``extra`` aggregates are
+    computed in the same pass.
     """
     level_means = [
         F.avg(F.when(F.col(by) == F.lit(level), F.col(value))).alias(name)
         for level, name in levels.items()
     ]
-    return df.groupBy(*keys).agg(F.avg(value).alias(overall), *level_means)
+    return df.groupBy(*keys).agg(F.avg(value).alias(overall), *level_means, *extra)
 
 
 def method_mean_names(methods: Sequence[str]) -> dict[str, str]:
@@ -105,24 +116,27 @@ def impute_from_means(
     rounded half away from zero. ``tier_col``, when given, records which tier gave
     the value (NULL when none did).
 
-    The means are aggregated once and materialised as size-checked lookups that
-    keep only the groups and fallback keys of rows needing a value; both sides of
-    that semi-join are aggregated on the same keys, so it adds no shuffle.
+    The means are aggregated in one scan each and materialised as size-checked
+    lookups. A group is kept only when one of its rows needs a value and it has a
+    mean to give, so the lookups grow with the rows to repair, not the table.
     """
-    known = df.where(F.col(value).isNotNull())
     keys_known = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in group_keys])
-    needing = df.where(F.col(value).isNull() & keys_known)
+    needs = F.col(value).isNull() & keys_known
     group_means = materialize_lookup(
         conditional_means(
-            known.where(keys_known), group_keys, value, method_col, method_mean_names(methods), "_mean_group"
-        ).join(needing.select(*group_keys).distinct(), on=list(group_keys), how="left_semi"),
+            df.where(keys_known), group_keys, value, method_col, method_mean_names(methods), "_mean_group",
+            extra=[F.max(F.col(value).isNull()).alias("_wanted")],
+        )
+        .where(F.col("_wanted") & F.col("_mean_group").isNotNull())
+        .drop("_wanted"),
         max_broadcast_rows,
     )
     fallback_means = materialize_lookup(
-        known.where(F.col(fallback_key).isNotNull())
+        df.where(F.col(fallback_key).isNotNull())
         .groupBy(fallback_key)
-        .agg(F.avg(value).alias("_mean_fallback"))
-        .join(needing.select(fallback_key).distinct(), on=fallback_key, how="left_semi"),
+        .agg(F.avg(value).alias("_mean_fallback"), F.max(needs).alias("_wanted"))
+        .where(F.col("_wanted") & F.col("_mean_fallback").isNotNull())
+        .drop("_wanted"),
         max_broadcast_rows,
     )
     return impute_with_lookups(
