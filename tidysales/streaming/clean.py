@@ -2,13 +2,19 @@
 
 A row with both item and quantity known cleans by itself: its price, key, total and
 calendar columns come from the row alone. Such rows are cleaned once, as they
-arrive, and never touched again. The other rows (missing item or quantity, about a
-tenth) depend on donors and means that later rows can change; they are kept aside
-and re-cleaned after every batch.
-
-Donors and quantity sums of rows with a known item are kept as per-batch partial
-aggregates and merged when needed, so a batch never rescans the complete rows.
-Every write is keyed by batch id, so a replayed batch leaves the same tables.
+arrive, and never touched again. The other rows ("open" rows: missing item or
+quantity, about a tenth) depend on donors and means that later rows can change, so
+they are kept aside and re-cleaned when something they depend on changes.
+
+Everything a re-clean needs is partitioned by a hash bucket of ``customer_id``:
+every quantity mean (group or customer) includes the customer, so a batch can only
+change the imputed values of open rows in the buckets of its own customers. The
+other way a batch changes open rows is a new, smaller donor item for a key; the
+buckets holding item-less rows with that key are re-cleaned too.
+
+Per batch, sums and donors are written as partial aggregates keyed by batch id and
+merged when read, so no batch rescans the complete rows, and every write is keyed
+by batch id or bucket, so a replayed batch leaves the same tables.
 """
 
 from __future__ import annotations
@@ -37,10 +43,11 @@ from tidysales.plans.cleaning import (
 )
 from tidysales.sources.schemas import CLEAN_COLUMNS, RAW_COLUMNS, SHOP_TXNS
 from tidysales.streaming.jobs import _start, landing_stream
-from tidysales.streaming.store import BATCH, read_if_exists, write_batch_part
+from tidysales.streaming.store import BATCH, BUCKET, bucket_of, read_if_exists, write_batch_part
 
 KEY = "category_price_per_unit"
-OPEN_RAW = StructType([*SHOP_TXNS.fields, StructField(BATCH, LongType())])
+DEFAULT_BUCKETS = 64
+OPEN_RAW = StructType([*SHOP_TXNS.fields, StructField(BUCKET, LongType()), StructField(BATCH, LongType())])
 
 
 def _finish(df: DataFrame) -> DataFrame:
@@ -48,16 +55,17 @@ def _finish(df: DataFrame) -> DataFrame:
     out = recompute_total(out)
     out = standardize_date(out)
     out = recode_discount(out)
-    return add_calendar_names(out).select(*CLEAN_COLUMNS)
+    return add_calendar_names(out)
 
 
 def clean_known_rows(rows: DataFrame) -> DataFrame:
     """Clean rows whose item and quantity are known; nothing outside the row is needed."""
     keyed = add_category_price_key(fill_price(rows.select(*RAW_COLUMNS)))
-    return _finish(keyed.withColumn("imputed_quantity", F.lit(None).cast("int")))
+    return _finish(keyed.withColumn("imputed_quantity", F.lit(None).cast("int"))).select(*CLEAN_COLUMNS)
 
 
 def _quantity_sums(rows: DataFrame, keys: list[str], with_methods: bool) -> DataFrame:
+    """Sums and counts of known quantities per key (and per listed payment method)."""
     q = F.col("quantity")
     aggs = [F.sum(q).alias("_s"), F.count(q).alias("_c")]
     if with_methods:
@@ -65,19 +73,31 @@ def _quantity_sums(rows: DataFrame, keys: list[str], with_methods: bool) -> Data
             hit = F.col("payment_method") == F.lit(m)
             aggs += [F.sum(F.when(hit, q)).alias(f"_s{i}"), F.count(F.when(hit, q)).alias(f"_c{i}")]
     known = rows.where(q.isNotNull() & reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
-    return known.groupBy(*keys).agg(*aggs)
+    return known.groupBy(BUCKET, *keys).agg(*aggs)
 
 
 def _merge_sums(parts: DataFrame, keys: list[str]) -> DataFrame:
-    sums = [c for c in parts.columns if c not in (*keys, BATCH)]
+    sums = [c for c in parts.columns if c not in (*keys, BATCH, BUCKET)]
     return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
 
 
+def _write_bucketed_part(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write the batch's rows under bucket and batch partitions, replacing an earlier attempt."""
+    (
+        df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET, BATCH)
+        .parquet(path)
+    )
+
+
 @dataclass
 class CleanSink:
-    """Cleans each batch: known rows once, then re-cleans the rows still open."""
+    """Cleans each batch: known rows once, then re-cleans the open rows it can affect."""
 
     root: str
+    buckets: int = DEFAULT_BUCKETS
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 
     def part(self, name: str) -> str:
@@ -85,41 +105,68 @@ class CleanSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*RAW_COLUMNS).persist()
+        rows = batch.select(*RAW_COLUMNS).withColumn(BUCKET, bucket_of(["customer_id"], self.buckets)).persist()
         try:
             complete = F.col("item").isNotNull() & F.col("quantity").isNotNull()
             write_batch_part(clean_known_rows(rows.where(complete)), self.part("known"), batch_id)
-            write_batch_part(rows.where(~complete), self.part("open_raw"), batch_id)
-            keyed = add_category_price_key(fill_price(rows)).where(F.col("item").isNotNull())
-            donors = keyed.select(KEY, "item").distinct().groupBy(KEY).agg(F.min("item").alias("_donor"))
+            _write_bucketed_part(rows.where(~complete), self.part("open_raw"), batch_id)
+            keyed = add_category_price_key(fill_price(rows))
+            with_item = keyed.where(F.col("item").isNotNull())
+            donors = with_item.select(KEY, "item").distinct().groupBy(KEY).agg(F.min("item").alias("_donor"))
             write_batch_part(donors, self.part("donor_parts"), batch_id)
-            write_batch_part(_quantity_sums(keyed, list(QUANTITY_GROUP), True), self.part("group_parts"), batch_id)
-            write_batch_part(_quantity_sums(rows, ["customer_id"], False), self.part("customer_parts"), batch_id)
+            write_batch_part(
+                keyed.where(F.col("item").isNull()).select(KEY, BUCKET).distinct(),
+                self.part("itemless_keys"),
+                batch_id,
+            )
+            _write_bucketed_part(
+                _quantity_sums(with_item, list(QUANTITY_GROUP), True), self.part("group_parts"), batch_id
+            )
+            _write_bucketed_part(_quantity_sums(rows, ["customer_id"], False), self.part("customer_parts"), batch_id)
+            touched = self._touched_buckets(spark, rows, batch_id)
         finally:
             rows.unpersist()
-        self.reclean_open_rows(spark)
-
-    def reclean_open_rows(self, spark: SparkSession) -> None:
-        """Re-clean every open row with the donors and means of all rows so far."""
+        if touched:
+            self.reclean_buckets(spark, touched)
+
+    def _touched_buckets(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> list[int]:
+        """Buckets of this batch's customers, plus buckets of item-less rows whose key
+        got a new or smaller donor in this batch. At most ``buckets`` numbers."""
+        parts = spark.read.parquet(self.part("donor_parts"))
+        before = parts.where(F.col(BATCH) < batch_id).groupBy(KEY).agg(F.min("_donor").alias("_before"))
+        now = parts.where(F.col(BATCH) == batch_id).select(KEY, "_donor")
+        changed = now.join(before, on=KEY, how="left").where(
+            F.col("_before").isNull() | (F.col("_donor") < F.col("_before"))
+        ).select(KEY)
+        itemless = spark.read.parquet(self.part("itemless_keys"))
+        by_donor = itemless.join(changed, on=KEY, how="left_semi").select(BUCKET)
+        by_customer = rows.select(BUCKET)
+        return sorted(r[0] for r in by_customer.union(by_donor).distinct().collect())
+
+    def reclean_buckets(self, spark: SparkSession, touched: list[int]) -> None:
+        """Re-clean the open rows of the touched buckets with donors and means of all rows so far."""
+        in_touched = F.col(BUCKET).isin(touched)
         stored = read_if_exists(spark, self.part("open_raw"), OPEN_RAW)
         if stored is None:
             return
-        open_raw = stored.select(*RAW_COLUMNS)
-        keyed = add_category_price_key(fill_price(open_raw)).withColumn(
-            "_missing_item", F.col("item").isNull()
-        )
+        open_raw = stored.where(in_touched).select(*RAW_COLUMNS, BUCKET)
+        keyed = add_category_price_key(fill_price(open_raw)).withColumn("_missing_item", F.col("item").isNull())
+        wanted_keys = keyed.where(F.col("_missing_item")).select(KEY).distinct()
         donors = materialize_lookup(
-            spark.read.parquet(self.part("donor_parts")).groupBy(KEY).agg(F.min("_donor").alias("_donor")),
+            spark.read.parquet(self.part("donor_parts"))
+            .join(wanted_keys, on=KEY, how="left_semi")
+            .groupBy(KEY)
+            .agg(F.min("_donor").alias("_donor")),
             self.max_broadcast_rows,
         )
         filled = keyed.join(donors.side(), on=KEY, how="left").withColumn(
             "item", F.coalesce(F.col("item"), F.col("_donor"))
         ).drop("_donor")
         group = list(QUANTITY_GROUP)
-        # Rows whose item was filled here add their known quantities under the filled item.
-        late_sums = _quantity_sums(filled.where(F.col("_missing_item")), group, True)
-        parts = spark.read.parquet(self.part("group_parts")).drop(BATCH).unionByName(late_sums)
-        sums = _merge_sums(parts, group)
+        # Item-less rows add their known quantities under the item filled here.
+        late = _quantity_sums(filled.where(F.col("_missing_item")), group, True)
+        parts = spark.read.parquet(self.part("group_parts")).where(in_touched).drop(BATCH)
+        sums = _merge_sums(parts.unionByName(late), group)
         names = method_mean_names(PAYMENT_METHODS)
         group_means = materialize_lookup(
             sums.select(
@@ -129,7 +176,9 @@ class CleanSink:
             ),
             self.max_broadcast_rows,
         )
-        customer_sums = _merge_sums(spark.read.parquet(self.part("customer_parts")), ["customer_id"])
+        customer_sums = _merge_sums(
+            spark.read.parquet(self.part("customer_parts")).where(in_touched), ["customer_id"]
+        )
         customer_means = materialize_lookup(
             customer_sums.select("customer_id", safe_ratio(F.col("_s"), F.col("_c")).alias("_mean_fallback")),
             self.max_broadcast_rows,
@@ -146,7 +195,15 @@ class CleanSink:
             group_means=group_means,
             fallback_means=customer_means,
         )
-        _finish(imputed).write.mode("overwrite").parquet(self.part("open_clean"))
+        (
+            _finish(imputed)
+            .select(*CLEAN_COLUMNS, BUCKET)
+            .repartition(BUCKET)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.part("open_clean"))
+        )
 
 
 def start_clean_stream(
