@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidysales.functions.labels import fold_label, strip_outer_space
@@ -136,11 +136,10 @@ def label_variants(raw: DataFrame, columns: tuple[str, ...] = ("payment_method",
     values = parts[0]
     for p in parts[1:]:
         values = values.unionByName(p)
-    # One row per distinct value: the variant count is a small grouped aggregate.
-    variants = values.groupBy("column_name", "canonical").agg(F.count(F.lit(1)).alias("variants"))
-    return values.join(variants, on=["column_name", "canonical"], how="inner").select(
-        "column_name", "value", "canonical", "rows", "variants"
-    )
+    # One row per distinct value, so counting the variants of a canonical form is a
+    # window over the small aggregated rows.
+    variants = F.count(F.lit(1)).over(Window.partitionBy("column_name", "canonical"))
+    return values.select("column_name", "value", "canonical", "rows", variants.alias("variants"))
 
 
 def data_quality_scorecard(raw: DataFrame, clean: DataFrame) -> DataFrame:

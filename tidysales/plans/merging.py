@@ -146,7 +146,7 @@ def run_dedupe_then_clean(spark: SparkSession, folder: str, target: str | None =
     """Deduplicate first, then clean; donors and means see one row per id."""
     target = target or job_path(spark, "dedupe_then_clean")
     deduped = write_and_reload(
-        spark, dedupe_sales(shop_txns_in(spark, folder)), job_path(spark, "dedupe_sales")
+        spark, dedupe_sales(shop_txns_in(spark, folder)), f"{target}_deduped"
     )
     return write_and_reload(spark, clean_sales(deduped), target)
 

@@ -47,9 +47,8 @@ def read_published(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
-def store_clean(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Clean once, store, and return the stored table for several reports to share."""
-    target = target or job_path(spark, "clean_sales")
+def store_clean(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Clean once, store at ``target``, and return the stored table for several reports to share."""
     return write_and_reload(spark, clean_from(spark, folder), target)
 
 
@@ -80,8 +79,8 @@ def run_publish_clean_partitioned(spark: SparkSession, folder: str, target: str
 
 def run_sales_report_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Clean once, store, then run all sixteen reports over the stored table."""
-    return suite_overview(sales_report_suite(store_clean(spark, folder)))
+    return suite_overview(sales_report_suite(store_clean(spark, folder, job_path(spark, "report_suite_clean"))))
 
 
 def run_revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.revenue_reconciliation(store_clean(spark, folder))
+    return audits.revenue_reconciliation(store_clean(spark, folder, job_path(spark, "reconciliation_clean")))
