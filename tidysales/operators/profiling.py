@@ -64,7 +64,7 @@ def key_uniqueness(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def rows_where_null(df: DataFrame, col: str) -> DataFrame:
+def missing_rows(df: DataFrame, col: str) -> DataFrame:
     """Whole rows whose ``col`` is NULL; the filter reaches the Parquet scan."""
     return df.where(F.col(col).isNull())
 

@@ -111,10 +111,19 @@ def recode_discount(df: DataFrame) -> DataFrame:
     return df.withColumn("discount_applied", F.when(flag, "Yes").when(~flag, "No"))
 
 
+def add_week_day(df: DataFrame) -> DataFrame:
+    """Add ``week_day``, the full English day name of the sale date (``Monday``)."""
+    return df.withColumn("week_day", week_day_name(F.col("transaction_date")))
+
+
+def add_month(df: DataFrame) -> DataFrame:
+    """Add ``month``, the full English month name of the sale date (``January``)."""
+    return df.withColumn("month", month_name(F.col("transaction_date")))
+
+
 def add_calendar_names(df: DataFrame) -> DataFrame:
-    """Add ``week_day`` and ``month``, full English names of the sale date."""
-    d = F.col("transaction_date")
-    return df.withColumn("week_day", week_day_name(d)).withColumn("month", month_name(d))
+    """Add ``week_day`` and ``month``."""
+    return add_month(add_week_day(df))
 
 
 def clean_sales(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidysales.operators.dedupe import ascending_nulls_last, best_per_key
+from tidysales.operators.dedupe import ascending_nulls_last, drop_duplicate_keys
 from tidysales.operators.merge import (
     SOURCE_FILE,
     SOURCE_LINE,
@@ -33,7 +33,7 @@ def dedupe_sales(raw: DataFrame) -> DataFrame:
     """
     rest = [c for c in RAW_COLUMNS if c not in (KEY, VERSION)]
     order = [F.col(VERSION).desc_nulls_last(), *ascending_nulls_last(rest)]
-    return best_per_key(raw.select(*RAW_COLUMNS), KEY, order)
+    return drop_duplicate_keys(raw.select(*RAW_COLUMNS), KEY, order)
 
 
 def duplicate_id_report(raw: DataFrame) -> DataFrame:

@@ -37,11 +37,11 @@ def run_key_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_rows_missing_quantity(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.rows_where_null(shop_txns_in(spark, folder), "quantity")
+    return profiling.missing_rows(shop_txns_in(spark, folder), "quantity")
 
 
 def run_rows_missing_total(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.rows_where_null(shop_txns_in(spark, folder), "total_spent")
+    return profiling.missing_rows(shop_txns_in(spark, folder), "total_spent")
 
 
 def run_profile_raw_columns(spark: SparkSession, folder: str) -> DataFrame:

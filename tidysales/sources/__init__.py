@@ -17,7 +17,9 @@ from tidysales.sources.tables import (
     read_catalog,
     read_clean,
     read_feed_lines,
+    read_sales_csv,
     read_shop_txns,
+    scan_sales,
     shop_txns_in,
     table_path,
 )
@@ -36,7 +38,9 @@ __all__ = [
     "read_catalog",
     "read_clean",
     "read_feed_lines",
+    "read_sales_csv",
     "read_shop_txns",
+    "scan_sales",
     "shop_txns_in",
     "table_path",
     "write_and_reload",
