@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidysales.functions.labels import fold_label, strip_outer_space
 from tidysales.functions.text import nfc
+from tidysales.operators.lookup import DEFAULT_BROADCAST_ROWS, materialize_lookup
 from tidysales.plans import reports
 from tidysales.plans.cleaning import clean_sales, over_clean
 from tidysales.sources.tables import catalog_in, shop_txns_in
@@ -62,14 +63,16 @@ def item_price_variants(raw: DataFrame) -> DataFrame:
     return per_item.where(F.col("prices") >= 2)
 
 
-def catalog_price_check(raw: DataFrame, catalog: DataFrame) -> DataFrame:
+def catalog_price_check(
+    raw: DataFrame, catalog: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
     """Rows naming a catalogue item exactly but priced more than half a cent off its list price.
 
-    The catalogue has a fixed size (one row per item on sale), so it is broadcast.
+    The catalogue (one row per item on sale) is counted and broadcast when small.
     """
-    listed = catalog.select("item_id", "category", "item", "list_price")
+    listed = materialize_lookup(catalog.select("item_id", "category", "item", "list_price"), max_broadcast_rows)
     joined = raw.where(F.col("price_per_unit").isNotNull()).join(
-        F.broadcast(listed), on=["category", "item"], how="inner"
+        listed.side(), on=["category", "item"], how="inner"
     )
     off = F.abs(F.col("price_per_unit") - F.col("list_price")) > CENT_TOLERANCE
     return joined.where(off).select(
@@ -82,31 +85,35 @@ def _item_match_key(item_col: str) -> F.Column:
     return F.lower(strip_outer_space(nfc(F.col(item_col))))
 
 
-def unknown_items(raw: DataFrame, catalog: DataFrame) -> DataFrame:
+def unknown_items(
+    raw: DataFrame, catalog: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
     """Sold (category, item) pairs missing from the catalogue, with the item they likely mean.
 
     Rows are first reduced to distinct pairs with counts; only those pairs meet the
-    (fixed-size, broadcast) catalogue, and only they are normalised in Python.
+    catalogue (counted, broadcast when small), and only they are normalised in Python.
     """
     pairs = (
         raw.where(F.col("item").isNotNull())
         .groupBy("category", "item")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    listed = F.broadcast(catalog.select("category", "item"))
-    unknown = pairs.join(listed, on=["category", "item"], how="left_anti")
-    matches = F.broadcast(
+    listed = materialize_lookup(catalog.select("category", "item"), max_broadcast_rows)
+    unknown = pairs.join(listed.side(), on=["category", "item"], how="left_anti")
+    matches = materialize_lookup(
         catalog.select(
             F.col("category").alias("_cat"),
             _item_match_key("item").alias("_match"),
             "item_id",
         )
         .groupBy("_cat", "_match")
-        .agg(F.min("item_id").alias("likely_item_id"))
+        .agg(F.min("item_id").alias("likely_item_id")),
+        max_broadcast_rows,
     )
     keyed = unknown.withColumn("_match", _item_match_key("item"))
+    side = matches.side()
     joined = keyed.join(
-        matches, on=(keyed["category"] == matches["_cat"]) & (keyed["_match"] == matches["_match"]), how="left"
+        side, on=(keyed["category"].eqNullSafe(side["_cat"])) & (keyed["_match"] == side["_match"]), how="left"
     )
     return joined.select("category", "item", "rows", "likely_item_id")
 
