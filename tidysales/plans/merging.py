@@ -17,7 +17,7 @@ from tidysales.operators.merge import (
 from tidysales.plans.cleaning import CLEAN_SALES_SQL, clean_sales
 from tidysales.sources import feed
 from tidysales.sources.schemas import RAW_COLUMNS
-from tidysales.sources.sinks import write_and_reload, write_table
+from tidysales.sources.sinks import write_and_reload
 from tidysales.sources.tables import feed_lines_in, shop_txns_in
 from tidysales.workspace import job_path
 
@@ -160,15 +160,15 @@ def _parsed_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_ingest_feed_lines(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Parse the feed; write accepted rows and the quarantine side by side.
+    """Parse the feed and write accepted rows and the quarantine side by side.
 
-    The parsed lines are written once; accepted rows and rejected lines are then
-    split from that stored table.
+    One parse and one write: the table at ``target`` is partitioned by ``status``;
+    ``status=accepted`` holds the typed rows and ``status=rejected`` the quarantined
+    lines with their reason. Returns the accepted rows.
     """
     target = target or job_path(spark, "feed")
-    parsed = write_and_reload(spark, _parsed_feed(spark, folder), f"{target}/_parsed")
-    write_table(feed.rejected_lines(parsed), f"{target}/rejects")
-    return write_and_reload(spark, feed.accepted_rows(parsed), f"{target}/accepted")
+    feed.write_ingested(feed.classify_lines(feed_lines_in(spark, folder)), target)
+    return feed.read_accepted(spark, target)
 
 
 def run_feed_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,10 +13,11 @@ the JVM; every line is handled independently, so the work spreads over all tasks
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidysales.sources.schemas import FEED_HEADER, RAW_COLUMNS
+from tidysales.sources.schemas import FEED_HEADER, FEED_ROWS, RAW_COLUMNS
 
 # One CSV field: double-quoted with inner quotes doubled, or plain without quotes.
 _FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
@@ -153,3 +154,34 @@ def file_summary(classified: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "accepted").alias("accepted"),
         F.count_if(F.col("status") == "rejected").alias("rejected"),
     )
+
+
+def write_ingested(classified: DataFrame, target: str) -> None:
+    """Write accepted rows and rejected lines in one pass, partitioned by ``status``.
+
+    Accepted rows keep their typed columns and rejected lines their text and reason;
+    the other columns are left NULL. Skipped lines are not stored.
+    """
+    accepted = F.col("status") == "accepted"
+    kept = classified.where(F.col("status") != "skipped").select(
+        *[F.when(accepted, F.col(c)).alias(c) for c in RAW_COLUMNS],
+        "file_name",
+        "line_no",
+        F.when(~accepted, F.col("line")).alias("line"),
+        "reason",
+        "status",
+    )
+    kept.write.mode("overwrite").partitionBy("status").parquet(target)
+
+
+def read_accepted(spark, target: str) -> DataFrame:
+    """Accepted rows written by :func:`write_ingested` (empty when no line was accepted)."""
+    try:
+        return spark.read.schema(FEED_ROWS).parquet(f"{target}/status=accepted")
+    except AnalysisException:
+        return spark.createDataFrame([], FEED_ROWS)
+
+
+def read_quarantine(spark, target: str) -> DataFrame:
+    """Rejected lines written by :func:`write_ingested`."""
+    return spark.read.parquet(f"{target}/status=rejected").select("file_name", "line_no", "line", "reason")
