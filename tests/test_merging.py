@@ -77,3 +77,17 @@ def test_repeated_files_by_brute_force(spark, dataset):
             expected.append((name, first, len(lines)))
     got = merging.repeated_feed_files(feed_lines_in(spark, dataset)).collect()
     assert sorted(tuple(r) for r in got) == sorted(expected)
+
+
+def test_upsert_job_updates_in_place_and_reruns_clean(spark, dataset):
+    from tidysales.workspace import fresh_path
+
+    target = fresh_path(spark, "test_upsert")
+    first = merging.run_upsert_feed_into_sales(spark, dataset, target)
+    first_rows = [tuple(r) for r in first.collect()]
+    again = merging.run_upsert_feed_into_sales(spark, dataset, target)
+    assert_same_rows([tuple(r) for r in again.collect()], first_rows)
+    expected = _duck_with_feed(spark, dataset).execute(merging.UPSERT_FEED_SQL).fetchall()
+    assert_same_rows(first_rows, expected)
+    quarantine = feed.read_quarantine(spark, f"{target}/feed")
+    assert quarantine.count() == feed.rejected_lines(feed.classify_lines(feed_lines_in(spark, dataset))).count()

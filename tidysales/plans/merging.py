@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +15,20 @@ from tidysales.operators.merge import (
     as_feed_candidates,
     as_table_candidates,
     merge_latest,
+    merge_order,
 )
 from tidysales.plans.cleaning import CLEAN_SALES_SQL, clean_sales
 from tidysales.sources import feed
 from tidysales.sources.schemas import RAW_COLUMNS
 from tidysales.sources.sinks import write_and_reload
 from tidysales.sources.tables import feed_lines_in, shop_txns_in
+from tidysales.streaming.store import read_if_exists, upsert_buckets
 from tidysales.workspace import job_path
 
 KEY = "transaction_id"
 VERSION = "loaded_at"
+# Hash buckets of the merged table; a merge rewrites only the buckets its ids fall in.
+MERGE_BUCKETS = 64
 
 
 def dedupe_sales(raw: DataFrame) -> DataFrame:
@@ -183,12 +189,42 @@ def run_repeated_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_feed_files(feed_lines_in(spark, folder))
 
 
+def initialise_merge_table(spark: SparkSession, table: DataFrame, store: str, buckets: int = MERGE_BUCKETS) -> None:
+    """Load the starting table (one row per id, with provenance) into the keyed store, once."""
+    if read_if_exists(spark, store) is not None:
+        return
+    rows = as_table_candidates(table, RAW_COLUMNS)
+    upsert_buckets(spark, rows, store, [KEY], merge_order(RAW_COLUMNS, KEY, VERSION), buckets)
+
+
+def merge_into_table(spark: SparkSession, feed_rows: DataFrame, store: str, buckets: int = MERGE_BUCKETS) -> None:
+    """Merge accepted feed rows into the keyed store in place.
+
+    Only the hash buckets holding the feed's ids are read and rewritten. Provenance
+    (source, file, line) is stored with each row so that later merges break ties the
+    same way; merging the same rows again changes nothing.
+    """
+    rows = as_feed_candidates(feed_rows, RAW_COLUMNS)
+    upsert_buckets(spark, rows, store, [KEY], merge_order(RAW_COLUMNS, KEY, VERSION), buckets)
+
+
+def read_merged_table(spark: SparkSession, store: str) -> DataFrame:
+    """The merged transaction table without its bookkeeping columns."""
+    return spark.read.parquet(store).select(*RAW_COLUMNS)
+
+
 def run_upsert_feed_into_sales(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Merge the accepted feed into ``shop_txns`` and write the merged table."""
-    target = target or job_path(spark, "upserted_sales")
-    feed_rows = feed.accepted_rows(_parsed_feed(spark, folder))
-    merged = upsert_feed(shop_txns_in(spark, folder), feed_rows)
-    return write_and_reload(spark, merged, target)
+    """Merge the accepted feed into a table that starts as ``shop_txns``, in place by key.
+
+    The feed is parsed once: rejected lines go to the quarantine beside the accepted
+    rows and are never merged. The default target is specific to ``folder``.
+    """
+    base = target or job_path(spark, "upserted_sales", hashlib.sha1(folder.encode()).hexdigest()[:16])
+    store = f"{base}/table"
+    initialise_merge_table(spark, shop_txns_in(spark, folder), store)
+    feed.write_ingested(feed.classify_lines(feed_lines_in(spark, folder)), f"{base}/feed")
+    merge_into_table(spark, feed.read_accepted(spark, f"{base}/feed"), store)
+    return read_merged_table(spark, store)
 
 
 def run_upsert_change_counts(spark: SparkSession, folder: str) -> DataFrame:
