@@ -177,8 +177,11 @@ def run_ingest_feed_lines(spark: SparkSession, folder: str, target: str | None =
     return feed.read_accepted(spark, target)
 
 
-def run_feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.rejected_lines(_parsed_feed(spark, folder))
+def run_feed_rejects(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Parse the feed, write accepted rows and quarantine, and return the quarantine."""
+    target = target or job_path(spark, "feed")
+    feed.write_ingested(_parsed_feed(spark, folder), target)
+    return feed.read_quarantine(spark, target)
 
 
 def run_feed_file_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidysales.sources.schemas import FEED_HEADER, FEED_ROWS, RAW_COLUMNS
 
@@ -182,6 +183,19 @@ def read_accepted(spark, target: str) -> DataFrame:
         return spark.createDataFrame([], FEED_ROWS)
 
 
+QUARANTINE = StructType(
+    [
+        StructField("file_name", StringType()),
+        StructField("line_no", LongType()),
+        StructField("line", StringType()),
+        StructField("reason", StringType()),
+    ]
+)
+
+
 def read_quarantine(spark, target: str) -> DataFrame:
-    """Rejected lines written by :func:`write_ingested`."""
-    return spark.read.parquet(f"{target}/status=rejected").select("file_name", "line_no", "line", "reason")
+    """Rejected lines written by :func:`write_ingested` (empty when none was rejected)."""
+    try:
+        return spark.read.schema(QUARANTINE).parquet(f"{target}/status=rejected")
+    except AnalysisException:
+        return spark.createDataFrame([], QUARANTINE)
