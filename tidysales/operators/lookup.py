@@ -1,9 +1,9 @@
 """Size-checked lookup tables for joins.
 
-A lookup side (donor items, group means, customer means) is an aggregate of the big
-table. It is written to the shared checkpoint folder once, counted, and broadcast
-only when the count proves it small. Larger lookups are joined with a shuffle, where
-adaptive execution splits skewed keys.
+A lookup side (donor items, group means, customer means, the catalogue) is written to
+the shared checkpoint folder once, counted, and broadcast only when the count times
+its row width fits a fixed memory budget. Larger lookups are joined with a shuffle,
+where adaptive execution splits skewed keys.
 """
 
 from __future__ import annotations
@@ -12,9 +12,34 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, DateType, IntegerType, StringType, StructType
 
-# Largest lookup, in rows, that is broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Memory one broadcast lookup may take on every executor.
+BROADCAST_BUDGET_BYTES = 64 * 1024 * 1024
+# Use the byte budget and the lookup's row width to bound its rows.
+DEFAULT_BROADCAST_ROWS = None
+
+# Assumed width of a text value (UTF-8 bytes plus length and pointer) and of a row's
+# fixed overhead in a broadcast hash table.
+_TEXT_BYTES = 48
+_ROW_OVERHEAD = 32
+
+
+def _width(t: DataType) -> int:
+    if isinstance(t, StringType):
+        return _TEXT_BYTES
+    if isinstance(t, (BooleanType,)):
+        return 1
+    if isinstance(t, (IntegerType, DateType)):
+        return 4
+    if isinstance(t, StructType):
+        return sum(_width(f.dataType) for f in t.fields)
+    return 8
+
+
+def row_limit(schema: StructType, budget_bytes: int = BROADCAST_BUDGET_BYTES) -> int:
+    """How many rows of ``schema`` fit the broadcast budget."""
+    return max(1, budget_bytes // (_ROW_OVERHEAD + _width(schema)))
 
 
 @dataclass(frozen=True)
@@ -30,8 +55,13 @@ class Lookup:
         return F.broadcast(self.df) if self.small else self.df
 
 
-def materialize_lookup(df: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> Lookup:
-    """Write ``df`` to the checkpoint folder, count it, and decide how to join it."""
+def materialize_lookup(df: DataFrame, max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> Lookup:
+    """Write ``df`` to the checkpoint folder, count it, and decide how to join it.
+
+    ``max_broadcast_rows`` defaults to what fits :data:`BROADCAST_BUDGET_BYTES` at the
+    lookup's estimated row width.
+    """
+    limit = row_limit(df.schema) if max_broadcast_rows is None else max_broadcast_rows
     stored = df.checkpoint(eager=True)
     rows = stored.count()
-    return Lookup(stored, rows, rows <= max_broadcast_rows)
+    return Lookup(stored, rows, rows <= limit)

@@ -45,7 +45,7 @@ def fill_from_donor(
     df: DataFrame,
     key: str,
     value: str,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Fill a NULL ``value`` with the donor value of rows sharing ``key``.
 
@@ -101,7 +101,7 @@ def impute_from_means(
     fallback_key: str,
     out_col: str,
     tier_col: str | None = None,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add ``out_col``: an int estimate for rows whose ``value`` is NULL.
 

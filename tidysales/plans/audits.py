@@ -64,7 +64,7 @@ def item_price_variants(raw: DataFrame) -> DataFrame:
 
 
 def catalog_price_check(
-    raw: DataFrame, catalog: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    raw: DataFrame, catalog: DataFrame, max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
     """Rows naming a catalogue item exactly but priced more than half a cent off its list price.
 
@@ -86,7 +86,7 @@ def _item_match_key(item_col: str) -> F.Column:
 
 
 def unknown_items(
-    raw: DataFrame, catalog: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    raw: DataFrame, catalog: DataFrame, max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
     """Sold (category, item) pairs missing from the catalogue, with the item they likely mean.
 

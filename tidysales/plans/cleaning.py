@@ -55,7 +55,7 @@ def add_category_price_key(df: DataFrame) -> DataFrame:
     )
 
 
-def fill_item(df: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def fill_item(df: DataFrame, max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """A NULL item takes the least item among rows with the same category-price key."""
     return fill_from_donor(df, "category_price_per_unit", "item", max_broadcast_rows)
 
@@ -65,7 +65,7 @@ def impute_quantity(
     group_keys: Sequence[str] = QUANTITY_GROUP,
     methods: Sequence[str] = PAYMENT_METHODS,
     tier_col: str | None = None,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add ``imputed_quantity`` to rows with a NULL quantity and known group keys.
 
@@ -128,7 +128,7 @@ def add_calendar_names(df: DataFrame) -> DataFrame:
 
 def clean_sales(
     raw: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
     keep_source: bool = False,
     tier_col: str | None = None,
 ) -> DataFrame:
@@ -168,7 +168,7 @@ def preview_price_fill(raw: DataFrame) -> DataFrame:
     )
 
 
-def preview_item_fill(raw: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def preview_item_fill(raw: DataFrame, max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Rows without an item: their key, the (NULL) item, and the item a donor gives."""
     keyed = add_category_price_key(fill_price(raw.select(*RAW_COLUMNS)))
     marked = keyed.withColumn("_missing", F.col("item").isNull())
@@ -189,7 +189,7 @@ def quantity_means(clean: DataFrame, methods: Sequence[str] = PAYMENT_METHODS) -
 
 
 def impute_quantity_by_category(
-    clean: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    clean: DataFrame, max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
     """Impute missing quantities from customer-and-category means, ignoring the item."""
     rows = clean.select("transaction_id", "customer_id", "category", "payment_method", "quantity")

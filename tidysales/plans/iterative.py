@@ -120,7 +120,7 @@ def _missing_cells(df: DataFrame) -> int:
     return sum(row[c] for c in REPAIRED)
 
 
-def iterative_repair(raw: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def iterative_repair(raw: DataFrame, max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Repeat the repairs until a round fills nothing; same rows and 12 raw columns
     plus the category-price key, with no observed value changed."""
     rows = raw.select(*RAW_COLUMNS)

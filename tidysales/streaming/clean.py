@@ -98,7 +98,7 @@ class CleanSink:
 
     root: str
     buckets: int = DEFAULT_BUCKETS
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS
 
     def part(self, name: str) -> str:
         return f"{self.root}/{name}"
