@@ -50,7 +50,7 @@ def test_learned_model_beats_category_means(spark):
     errors = learning.held_out_errors(clean, model).first()
     assert errors["held_out_rows"] > 0
     assert errors["model_mae"] <= errors["baseline_mae"]
-    preds = learning.predict_quantity(model, clean.where("quantity IS NULL")).collect()
+    preds = model.predict(clean.where("quantity IS NULL")).collect()
     assert len(preds) == clean.where("quantity IS NULL").count()
     assert all(1 <= p["predicted_quantity"] <= 10 for p in preds)
 
