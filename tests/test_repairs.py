@@ -42,10 +42,8 @@ def test_iterative_repair_keeps_rows_and_reaches_a_fixpoint(spark, dataset):
     assert missing <= clean_missing + raw.where("price_per_unit IS NULL").count()
 
 
-def test_learned_model_beats_category_means(spark):
-    from tests.conftest import table_dir
-
-    clean = cleaning.clean_sales(shop_txns_in(spark, table_dir("sf0.01")))
+def test_learned_model_is_no_worse_than_category_means(spark, dataset):
+    clean = cleaning.clean_sales(shop_txns_in(spark, dataset))
     model = learning.fit_quantity_model(clean)
     errors = learning.held_out_errors(clean, model).first()
     assert errors["held_out_rows"] > 0
