@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 
 
 def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """One row: the exact number of distinct non-NULL values of each column.
-
-    Catalyst plans the many distinct counts as one scan: rows are expanded per
-    column and combined map-side, so the shuffle carries distinct values only.
-    """
+    """One row: the exact number of distinct non-NULL values of each column."""
     cols = list(cols or df.columns)
-    return df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in cols])
+    per_col = [
+        df.agg(F.count_distinct(F.col(c)).alias("_n")).select(F.lit(i).alias("_col"), "_n")
+        for i, c in enumerate(cols)
+    ]
+    stacked = per_col[0]
+    for b in per_col[1:]:
+        stacked = stacked.unionByName(b)
+    # Twelve one-row branches folded into one wide row.
+    return stacked.agg(
+        *[F.coalesce(F.max(F.when(F.col("_col") == i, F.col("_n"))), F.lit(0)).alias(c) for i, c in enumerate(cols)]
+    )
 
 
 def approx_distinct_counts(
@@ -72,21 +78,18 @@ def missing_rows(df: DataFrame, col: str) -> DataFrame:
 def column_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """One row per column: row_count, null_count and distinct_count.
 
-    All figures come from a single aggregation, then the wide row is unpivoted.
+    One aggregate per column (reading just that column), unioned into one job.
     """
     cols = list(cols or df.columns)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_d{i}"))
-    wide = df.agg(*aggs)
-    entries = ", ".join(f"'{c}', `_n{i}`, `_d{i}`" for i, c in enumerate(cols))
-    long = wide.selectExpr(
-        "_rows", f"stack({len(cols)}, {entries}) as (column_name, null_count, distinct_count)"
-    )
-    return long.select(
-        "column_name",
-        F.col("_rows").alias("row_count"),
-        F.col("null_count").cast("bigint"),
-        F.col("distinct_count").cast("bigint"),
-    )
+    branches = [
+        df.agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_if(F.col(c).isNull()).alias("null_count"),
+            F.count_distinct(F.col(c)).alias("distinct_count"),
+        ).select(F.lit(c).alias("column_name"), "row_count", "null_count", "distinct_count")
+        for c in cols
+    ]
+    out = branches[0]
+    for b in branches[1:]:
+        out = out.unionByName(b)
+    return out
