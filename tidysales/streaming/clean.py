@@ -42,7 +42,7 @@ from tidysales.plans.cleaning import (
     standardize_date,
 )
 from tidysales.sources.schemas import CLEAN_COLUMNS, RAW_COLUMNS, SHOP_TXNS
-from tidysales.streaming.jobs import _start, landing_stream
+from tidysales.streaming.jobs import landing_stream, start_foreach_batch
 from tidysales.streaming.store import BATCH, BUCKET, bucket_of, read_if_exists, write_batch_part
 
 KEY = "category_price_per_unit"
@@ -210,7 +210,7 @@ def start_clean_stream(
     spark: SparkSession, landing: str, root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Maintain the clean table under ``root`` from transaction rows landing in ``landing``."""
-    return _start(landing_stream(spark, landing, SHOP_TXNS), CleanSink(root), checkpoint, available_now)
+    return start_foreach_batch(landing_stream(spark, landing, SHOP_TXNS), CleanSink(root), checkpoint, available_now)
 
 
 def read_clean_stream(spark: SparkSession, root: str) -> DataFrame:
