@@ -192,6 +192,12 @@ def run_repeated_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_feed_files(feed_lines_in(spark, folder))
 
 
+def dedupe_for_merge(table: DataFrame) -> DataFrame:
+    """The table as merge candidates: one row per id (the merge's own tie rule), with provenance."""
+    merged = merge_latest(as_table_candidates(table, RAW_COLUMNS), RAW_COLUMNS, KEY, VERSION)
+    return merged.select(*RAW_COLUMNS, F.col(SOURCE_RANK).cast("int").alias(SOURCE_RANK), SOURCE_FILE, SOURCE_LINE)
+
+
 def initialise_merge_table(spark: SparkSession, table: DataFrame, store: str, buckets: int = MERGE_BUCKETS) -> None:
     """Load the starting table (one row per id, with provenance) into the keyed store, once."""
     if read_if_exists(spark, store) is not None:
