@@ -10,7 +10,7 @@ from tidysales.operators.dedupe import ascending_nulls_last, best_per_key
 from tidysales.operators.lookup import materialize_lookup, row_limit
 from tidysales.operators.ranking import top_k_overall, top_k_within
 from tidysales.operators.repair import conditional_means, fill_from_donor
-from tidysales.streaming.store import bucket_of, upsert_buckets
+from tidysales.sources.keyed import bucket_of, upsert_buckets
 from tidysales.workspace import fresh_path
 
 

@@ -22,7 +22,7 @@ from tidysales.sources import feed
 from tidysales.sources.schemas import RAW_COLUMNS
 from tidysales.sources.sinks import write_and_reload
 from tidysales.sources.tables import feed_lines_in, shop_txns_in
-from tidysales.streaming.store import read_if_exists, upsert_buckets
+from tidysales.sources.keyed import read_if_exists, upsert_buckets
 from tidysales.workspace import job_path
 
 KEY = "transaction_id"

@@ -1,8 +1,8 @@
-"""Tables that micro-batches update in place.
+"""Tables updated in place by key or by batch.
 
-Two building blocks for ``foreachBatch`` sinks, both safe to replay: Structured
-Streaming may run a micro-batch again after a failure, and writing it again must
-leave the same table.
+Two building blocks, both safe to replay (Structured Streaming may run a micro-batch
+again after a failure, and a batch job may be rerun): writing the same rows again
+leaves the same table.
 
 * :func:`upsert_buckets` – a keyed table, hash-bucketed on the key. A batch rewrites
   only the buckets its keys fall in (dynamic partition overwrite); per key the
@@ -83,11 +83,6 @@ def write_batch_part(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def batch_part_exists(spark: SparkSession, path: str, batch_id: int) -> bool:
-    """Whether the partition of ``batch_id`` was already committed at ``path``."""
-    return read_if_exists(spark, f"{path}/{BATCH}={batch_id}") is not None
-
-
 def read_without(spark: SparkSession, path: str, drop: Sequence[str], schema=None) -> DataFrame | None:
     """Read a stored table and drop its bookkeeping columns."""
     df = read_if_exists(spark, path, schema)

@@ -43,7 +43,7 @@ from tidysales.plans.cleaning import (
 )
 from tidysales.sources.schemas import CLEAN_COLUMNS, RAW_COLUMNS, SHOP_TXNS
 from tidysales.streaming.jobs import landing_stream, start_foreach_batch
-from tidysales.streaming.store import BATCH, BUCKET, bucket_of, read_if_exists, write_batch_part
+from tidysales.sources.keyed import BATCH, BUCKET, bucket_of, read_if_exists, write_batch_part
 
 KEY = "category_price_per_unit"
 DEFAULT_BUCKETS = 64

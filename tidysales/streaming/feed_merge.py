@@ -28,7 +28,7 @@ from tidysales.plans.merging import dedupe_for_merge
 from tidysales.sources import feed
 from tidysales.sources.schemas import FEED_LINES, RAW_COLUMNS, SHOP_TXNS
 from tidysales.streaming.jobs import landing_stream, start_foreach_batch
-from tidysales.streaming.store import BATCH, write_batch_part
+from tidysales.sources.keyed import BATCH, write_batch_part
 
 KEY = "transaction_id"
 _DOUBLES = [f.name for f in SHOP_TXNS.fields if f.dataType.typeName() == "double"]
