@@ -25,6 +25,9 @@ def cluster_conf(
       100 TB aggregation starts wide enough and is narrowed at run time.
     * Automatic broadcasts stay small; the jobs broadcast larger lookups themselves,
       and only after counting them.
+    * Streaming state (one entry per transaction id for the dedupe and merge streams)
+      lives in RocksDB on local disk rather than executor memory, with changelog
+      checkpoints so each batch uploads only what changed.
     """
     slots = executors * cores_per_executor
     size = str(target_partition_bytes)
@@ -42,4 +45,8 @@ def cluster_conf(
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.sql.parquet.filterPushdown": "true",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
