@@ -43,7 +43,7 @@ from tidysales.plans.cleaning import (
 )
 from tidysales.sources.schemas import CLEAN_COLUMNS, RAW_COLUMNS, SHOP_TXNS
 from tidysales.streaming.jobs import landing_stream, start_foreach_batch
-from tidysales.sources.keyed import BATCH, BUCKET, bucket_of, read_if_exists, write_batch_part
+from tidysales.sources.keyed import BATCH, BUCKET, bucket_of, read_if_exists, spread_over_tasks, write_batch_part
 
 KEY = "category_price_per_unit"
 DEFAULT_BUCKETS = 64
@@ -196,9 +196,7 @@ class CleanSink:
             fallback_means=customer_means,
         )
         (
-            _finish(imputed)
-            .select(*CLEAN_COLUMNS, BUCKET)
-            .repartition(BUCKET)
+            spread_over_tasks(_finish(imputed).select(*CLEAN_COLUMNS, BUCKET), BUCKET, ["transaction_id", "loaded_at"])
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
