@@ -142,3 +142,15 @@ def test_empty_table_gives_zeros(spark, fn):
     empty = spark.createDataFrame([], SHOP_TXNS)
     row = fn(empty).first()
     assert all(v == 0 for v in row)
+
+
+def test_shuffled_lookups_give_the_same_clean_table(spark, dataset):
+    """With every lookup too large to broadcast, only rows needing a value are
+    shuffled to the lookups; the clean table must not change."""
+    from tidysales.sources.tables import shop_txns_in
+
+    raw = shop_txns_in(spark, dataset)
+    broadcast = cleaning.clean_sales(raw).collect()
+    shuffled = cleaning.clean_sales(raw, max_broadcast_rows=0).collect()
+    assert len(shuffled) == len(broadcast)
+    assert sorted(map(tuple, shuffled), key=str) == sorted(map(tuple, broadcast), key=str)
