@@ -116,27 +116,40 @@ def impute_from_means(
     rounded half away from zero. ``tier_col``, when given, records which tier gave
     the value (NULL when none did).
 
-    The means are aggregated in one scan each and materialised as size-checked
-    lookups. A group is kept only when one of its rows needs a value and it has a
-    mean to give, so the lookups grow with the rows to repair, not the table.
+    Both levels of means come from one scan (an aggregation over two grouping sets)
+    and are materialised as size-checked lookups. A group is kept only when one of
+    its rows needs a value and it has a mean to give, so the lookups grow with the
+    rows to repair, not the table.
     """
-    keys_known = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in group_keys])
+    group_cols = list(group_keys)
+    if set(group_cols) == {fallback_key}:
+        raise ValueError("the fallback key must differ from the group keys")
+    keys_known = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in group_cols])
     needs = F.col(value).isNull() & keys_known
+    all_cols = group_cols + ([fallback_key] if fallback_key not in group_cols else [])
+    names = method_mean_names(methods)
+    level_means = [
+        F.avg(F.when(F.col(method_col) == F.lit(level), F.col(value))).alias(name) for level, name in names.items()
+    ]
+    # Both levels from one scan: grouping sets (group keys) and (fallback key).
+    is_group = reduce(lambda a, b: a & b, [F.grouping(c) == 0 for c in group_cols])
+    both = df.groupingSets([group_cols, [fallback_key]], *all_cols).agg(
+        F.avg(value).alias("_mean"),
+        *level_means,
+        F.max(F.col(value).isNull()).alias("_missing"),
+        F.max(needs).alias("_needed"),
+        is_group.alias("_is_group"),
+    )
+    wanted_group = F.col("_is_group") & keys_known & F.col("_missing")
+    wanted_fallback = ~F.col("_is_group") & F.col(fallback_key).isNotNull() & F.col("_needed")
+    # Only groups some row needs are kept; the small result is written once and split.
+    kept = both.where((wanted_group | wanted_fallback) & F.col("_mean").isNotNull()).checkpoint(eager=True)
     group_means = materialize_lookup(
-        conditional_means(
-            df.where(keys_known), group_keys, value, method_col, method_mean_names(methods), "_mean_group",
-            extra=[F.max(F.col(value).isNull()).alias("_wanted")],
-        )
-        .where(F.col("_wanted") & F.col("_mean_group").isNotNull())
-        .drop("_wanted"),
+        kept.where(F.col("_is_group")).select(*group_cols, F.col("_mean").alias("_mean_group"), *names.values()),
         max_broadcast_rows,
     )
     fallback_means = materialize_lookup(
-        df.where(F.col(fallback_key).isNotNull())
-        .groupBy(fallback_key)
-        .agg(F.avg(value).alias("_mean_fallback"), F.max(needs).alias("_wanted"))
-        .where(F.col("_wanted") & F.col("_mean_fallback").isNotNull())
-        .drop("_wanted"),
+        kept.where(~F.col("_is_group")).select(fallback_key, F.col("_mean").alias("_mean_fallback")),
         max_broadcast_rows,
     )
     return impute_with_lookups(
