@@ -49,4 +49,6 @@ def cluster_conf(
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Lookups are checkpointed on every run; drop their files once unreferenced.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
