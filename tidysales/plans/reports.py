@@ -400,10 +400,13 @@ WHERE rn <= {k} ORDER BY {group}, rn
 """)
 
 
-def _top_overall(group: str, metric_sql: str, metric: str, k: int, extra: str = "") -> str:
+def _top_overall(group: str, metric_sql: str, metric: str, k: int, with_transactions: bool = False) -> str:
+    # Aggregate per group, number all groups, keep ranks up to k.
+    extra_out = ", transactions" if with_transactions else ""
+    extra_in = ", COUNT(transaction_id) AS transactions" if with_transactions else ""
     return over_clean(f"""
-SELECT {group}, {metric}{extra}, CAST(rn AS INTEGER) AS rank FROM (
-  SELECT {group}, {metric_sql} AS {metric}{extra.replace(', transactions', ', COUNT(transaction_id) AS transactions')},
+SELECT {group}, {metric}{extra_out}, CAST(rn AS INTEGER) AS rank FROM (
+  SELECT {group}, {metric_sql} AS {metric}{extra_in},
          ROW_NUMBER() OVER (ORDER BY {metric_sql} DESC NULLS LAST, {group} ASC NULLS FIRST) AS rn
   FROM clean GROUP BY {group})
 WHERE rn <= {k} ORDER BY rn
@@ -494,7 +497,7 @@ REPORT_SQL = {
         f" FROM clean GROUP BY customer_id, category"
     ),
     "top_customers_by_revenue": _top_overall(
-        "customer_id", "SUM(imputed_total_spent)", "revenue", 10, ", transactions"
+        "customer_id", "SUM(imputed_total_spent)", "revenue", 10, with_transactions=True
     ),
     "category_year_summary": over_clean(
         f"SELECT category, CAST(year(transaction_date) AS INTEGER) AS year,"
