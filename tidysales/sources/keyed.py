@@ -88,9 +88,3 @@ def write_batch_part(df: DataFrame, path: str, batch_id: int) -> None:
         .partitionBy(BATCH)
         .parquet(path)
     )
-
-
-def read_without(spark: SparkSession, path: str, drop: Sequence[str], schema=None) -> DataFrame | None:
-    """Read a stored table and drop its bookkeeping columns."""
-    df = read_if_exists(spark, path, schema)
-    return None if df is None else df.drop(*drop)
