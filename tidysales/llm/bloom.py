@@ -7,6 +7,7 @@ probes pass that should not, and the exact join behind the filter has more to do
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,3 +43,13 @@ def with_possible(rows: DataFrame, key: Column, built: tuple[DataFrame, int], na
     wanted = _bits(F.col("_key"))
     hit = F.coalesce(F.col(BITS).bitwiseAND(wanted) == wanted, F.lit(False))
     return joined.withColumn(name, hit).drop("_key", BLOCK, BITS)
+
+
+def probe(keys: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """Whether each key may be in a filter whose blocks are given as one array, as long as there can be blocks."""
+    keys = keys.view(np.uint64)
+    wanted = np.zeros(len(keys), np.uint64)
+    for k in range(4):
+        wanted |= np.uint64(1) << ((keys >> np.uint64(40 + 6 * k)) & np.uint64(63))
+    found = blocks.view(np.uint64)[(keys & np.uint64(len(blocks) - 1)).astype(np.int64)]
+    return found & wanted == wanted

@@ -94,6 +94,12 @@ class WordTokenizer:
         source = np.repeat(starts[:-1][words.codes] - ends[:-1], lengths) + np.arange(ends[-1])
         return Tokens(ids[source], ends[words.starts])
 
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """How many ids every text has."""
+        words = split_words(texts)
+        lengths = np.diff(self._distinct(words.vocabulary.to_pylist())[1])[words.codes]
+        return np.diff(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)[words.starts])
+
 
 @functools.lru_cache(maxsize=2)
 def tokenizer(path: str) -> WordTokenizer:
