@@ -2,10 +2,10 @@
 
 A batch holds signed rows: a new document counts once, a deleted one minus once, and a
 revised one both ways, old text and new. Only the sums of a batch are stored, so totals
-are a sum over few rows. A batch counts once however often it is committed: each attempt
-stores its sums under a name of its own, then a commit row names the attempt, and of
-several attempts at one batch the first by name counts. An attempt that fails midway has
-no commit row and never counts.
+are a sum over few rows. A batch counts once however often it is committed: what is committed
+is not counted again, and should two attempts overlap, each stores its sums under a name
+of its own, of which the first counts. An attempt that fails midway has no commit row and
+never counts.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +45,18 @@ def deleted(docs: DataFrame) -> DataFrame:
     return docs.select("source", "lang", "text", F.lit(-1).alias("sign"))
 
 
+def committed(spark: SparkSession, store: str) -> DataFrame:
+    """``batch`` and the ``attempt`` that counts for it."""
+    columns = "batch string, attempt string"
+    try:
+        commits = spark.read.schema(columns).parquet(f"{store}/commits")
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        commits = spark.createDataFrame([], columns)
+    return commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+
+
 def commit_batch(changes: DataFrame, store: str, batch: str, vocabulary: str, version: str) -> None:
     """Add the changes' token counts to the totals in ``store`` under the name ``batch``.
 
@@ -51,6 +64,12 @@ def commit_batch(changes: DataFrame, store: str, batch: str, vocabulary: str, ve
     count as documents without tokens; null sources and languages are groups of their
     own. Repeated rows count each. An empty batch is committed and changes nothing.
     """
+    spark = changes.sparkSession
+    if committed(spark, store).filter(F.col("batch") == batch).isEmpty():
+        _store_sums(changes, store, batch, vocabulary, version)
+
+
+def _store_sums(changes: DataFrame, store: str, batch: str, vocabulary: str, version: str) -> None:
     spark, attempt = changes.sparkSession, uuid.uuid4().hex
     counted = changes.select("source", "lang", "sign", token_count(F.col("text"), vocabulary).alias("tokens"))
     sums = counted.groupBy("source", "lang").agg(F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
@@ -60,7 +79,6 @@ def commit_batch(changes: DataFrame, store: str, batch: str, vocabulary: str, ve
 
 def read_totals(spark: SparkSession, store: str) -> DataFrame:
     """``source``, ``lang``, ``tokenizer``, ``documents`` and ``tokens`` over all committed batches; groups that emptied are left out."""
-    valid = spark.read.parquet(f"{store}/commits").groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    sums = spark.read.parquet(f"{store}/sums").join(valid, "attempt", "left_semi")
+    sums = spark.read.parquet(f"{store}/sums").join(committed(spark, store), "attempt", "left_semi")
     totals = sums.groupBy(GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
     return totals.filter("documents <> 0 or tokens <> 0")
