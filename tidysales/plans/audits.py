@@ -237,9 +237,9 @@ def revenue_reconciliation(clean: DataFrame) -> DataFrame:
         return F.sum(F.when(F.col("_src") == src, F.col(col)))
 
     return stacked.agg(
-        total("all", "_n").cast("bigint").alias("row_count"),
-        total("category", "_n").cast("bigint").alias("category_count"),
-        total("location", "_n").cast("bigint").alias("location_count"),
+        F.coalesce(total("all", "_n"), F.lit(0)).cast("bigint").alias("row_count"),
+        F.coalesce(total("category", "_n"), F.lit(0)).cast("bigint").alias("category_count"),
+        F.coalesce(total("location", "_n"), F.lit(0)).cast("bigint").alias("location_count"),
         total("all", "_rev").alias("total_revenue"),
         total("category", "_rev").alias("category_revenue"),
         total("payment_location", "_rev").alias("payment_location_revenue"),

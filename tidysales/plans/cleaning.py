@@ -34,7 +34,7 @@ from tidysales.operators.repair import (
 from tidysales.sources.schemas import CLEAN_COLUMNS, RAW_COLUMNS
 from tidysales.sources.sinks import write_and_reload
 from tidysales.sources.tables import shop_txns_in
-from tidysales.workspace import job_path
+from tidysales.workspace import fresh_path
 
 # Payment methods whose own mean is tried first when imputing a quantity.
 PAYMENT_METHODS = ("Cash", "Credit Card", "Digital Wallet")
@@ -236,7 +236,7 @@ def clean_from(spark: SparkSession, folder: str, **kwargs) -> DataFrame:
 
 def run_clean_sales(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Clean ``shop_txns`` and write the clean table, replacing a previous run."""
-    target = target or job_path(spark, "clean_sales")
+    target = target or fresh_path(spark, "clean_sales")
     return write_and_reload(spark, clean_from(spark, folder), target)
 
 

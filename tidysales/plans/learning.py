@@ -59,6 +59,10 @@ def _fit_trees(train: DataFrame, max_iter: int, max_depth: int, seed: int) -> Pi
     indexers = [
         StringIndexer(inputCol=f"_{c}", outputCol=f"_{c}_ix", handleInvalid="keep") for c in CATEGORICAL
     ]
+    rows = _features(train)
+    indexers = [indexer.fit(rows) for indexer in indexers]
+    # A tree needs a bin for every category, the one for unseen values included.
+    bins = max(64, *(len(indexer.labels) + 1 for indexer in indexers))
     assembler = VectorAssembler(inputCols=[f"_{c}_ix" for c in CATEGORICAL] + ["_price"], outputCol="_features")
     gbt = GBTRegressor(
         featuresCol="_features",
@@ -67,10 +71,10 @@ def _fit_trees(train: DataFrame, max_iter: int, max_depth: int, seed: int) -> Pi
         lossType="absolute",
         maxIter=max_iter,
         maxDepth=max_depth,
-        maxBins=64,
+        maxBins=bins,
         seed=seed,
     )
-    return Pipeline(stages=[*indexers, assembler, gbt]).fit(_features(train))
+    return Pipeline(stages=[*indexers, assembler, gbt]).fit(rows)
 
 
 def _category_means(train: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +22,11 @@ from tidysales.sources import feed
 from tidysales.sources.schemas import RAW_COLUMNS
 from tidysales.sources.sinks import write_and_reload
 from tidysales.sources.tables import feed_lines_in, shop_txns_in
-from tidysales.sources.keyed import read_if_exists, upsert_buckets
-from tidysales.workspace import job_path
+from tidysales.workspace import fresh_path
 
 KEY = "transaction_id"
 VERSION = "loaded_at"
 # Hash buckets of the merged table; a merge rewrites only the buckets its ids fall in.
-MERGE_BUCKETS = 64
 
 
 def dedupe_sales(raw: DataFrame) -> DataFrame:
@@ -143,14 +141,14 @@ def repeated_feed_files(lines: DataFrame) -> DataFrame:
 
 
 def run_dedupe_sales(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Deduplicate ``shop_txns`` and write the result, replacing a previous run."""
-    target = target or job_path(spark, "dedupe_sales")
+    """Deduplicate ``shop_txns`` and write the result."""
+    target = target or fresh_path(spark, "dedupe_sales")
     return write_and_reload(spark, dedupe_sales(shop_txns_in(spark, folder)), target)
 
 
 def run_dedupe_then_clean(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Deduplicate first, then clean; donors and means see one row per id."""
-    target = target or job_path(spark, "dedupe_then_clean")
+    target = target or fresh_path(spark, "dedupe_then_clean")
     deduped = write_and_reload(
         spark, dedupe_sales(shop_txns_in(spark, folder)), f"{target}_deduped"
     )
@@ -165,21 +163,21 @@ def _parsed_feed(spark: SparkSession, folder: str) -> DataFrame:
     return feed.classify_lines(feed_lines_in(spark, folder))
 
 
-def run_ingest_feed_lines(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def run_ingest_feed_lines(spark: SparkSession, folder: str, target: str | None = None, delivery: str = "all") -> DataFrame:
     """Parse the feed and write accepted rows and the quarantine side by side.
 
-    One parse and one write: the table at ``target`` is partitioned by ``status``;
-    ``status=accepted`` holds the typed rows and ``status=rejected`` the quarantined
-    lines with their reason. Returns the accepted rows.
+    One parse and one write: the table at ``target`` is partitioned by delivery and
+    status. A new ``delivery`` is added to what is there; the same one again replaces
+    itself. Returns all accepted rows of the table.
     """
-    target = target or job_path(spark, "feed")
-    feed.write_ingested(feed.classify_lines(feed_lines_in(spark, folder)), target)
+    target = target or fresh_path(spark, "feed")
+    feed.write_ingested(_parsed_feed(spark, folder), target, delivery)
     return feed.read_accepted(spark, target)
 
 
 def run_feed_rejects(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Parse the feed, write accepted rows and quarantine, and return the quarantine."""
-    target = target or job_path(spark, "feed")
+    target = target or fresh_path(spark, "feed")
     feed.write_ingested(_parsed_feed(spark, folder), target)
     return feed.read_quarantine(spark, target)
 
@@ -198,42 +196,17 @@ def dedupe_for_merge(table: DataFrame) -> DataFrame:
     return merged.select(*RAW_COLUMNS, F.col(SOURCE_RANK).cast("int").alias(SOURCE_RANK), SOURCE_FILE, SOURCE_LINE)
 
 
-def initialise_merge_table(spark: SparkSession, table: DataFrame, store: str, buckets: int = MERGE_BUCKETS) -> None:
-    """Load the starting table (one row per id, with provenance) into the keyed store, once."""
-    if read_if_exists(spark, store) is not None:
-        return
-    rows = as_table_candidates(table, RAW_COLUMNS)
-    upsert_buckets(spark, rows, store, [KEY], merge_order(RAW_COLUMNS, KEY, VERSION), buckets)
-
-
-def merge_into_table(spark: SparkSession, feed_rows: DataFrame, store: str, buckets: int = MERGE_BUCKETS) -> None:
-    """Merge accepted feed rows into the keyed store in place.
-
-    Only the hash buckets holding the feed's ids are read and rewritten. Provenance
-    (source, file, line) is stored with each row so that later merges break ties the
-    same way; merging the same rows again changes nothing.
-    """
-    rows = as_feed_candidates(feed_rows, RAW_COLUMNS)
-    upsert_buckets(spark, rows, store, [KEY], merge_order(RAW_COLUMNS, KEY, VERSION), buckets)
-
-
-def read_merged_table(spark: SparkSession, store: str) -> DataFrame:
-    """The merged transaction table without its bookkeeping columns."""
-    return spark.read.parquet(store).select(*RAW_COLUMNS)
-
-
 def run_upsert_feed_into_sales(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Merge the accepted feed into a table that starts as ``shop_txns``, in place by key.
+    """Merge the accepted feed into the current ``shop_txns`` by id and write the result.
 
     The feed is parsed once: rejected lines go to the quarantine beside the accepted
-    rows and are never merged. The default target is specific to ``folder``.
+    rows and are never merged. Every run writes a new version and leaves earlier ones as
+    they are, so a failed run loses nothing.
     """
-    base = target or job_path(spark, "upserted_sales", hashlib.sha1(folder.encode()).hexdigest()[:16])
-    store = f"{base}/table"
-    initialise_merge_table(spark, shop_txns_in(spark, folder), store)
+    base = f"{target}/{uuid.uuid4().hex}" if target else fresh_path(spark, "upserted_sales")
     feed.write_ingested(feed.classify_lines(feed_lines_in(spark, folder)), f"{base}/feed")
-    merge_into_table(spark, feed.read_accepted(spark, f"{base}/feed"), store)
-    return read_merged_table(spark, store)
+    merged = upsert_feed(shop_txns_in(spark, folder), feed.read_accepted(spark, f"{base}/feed"))
+    return write_and_reload(spark, merged, f"{base}/table")
 
 
 def run_upsert_change_counts(spark: SparkSession, folder: str) -> DataFrame:

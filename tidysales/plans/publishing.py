@@ -9,7 +9,7 @@ from tidysales.plans import audits, reports
 from tidysales.plans.cleaning import clean_from
 from tidysales.sources.schemas import CLEAN_SALES
 from tidysales.sources.sinks import write_and_reload, write_partitioned
-from tidysales.workspace import job_path
+from tidysales.workspace import fresh_path
 
 PARTITIONS = ["year", "month_num"]
 
@@ -57,30 +57,30 @@ def sales_report_suite(clean: DataFrame) -> dict[str, DataFrame]:
     return {name: report(clean) for name, report in reports.SUITE.items()}
 
 
-def suite_overview(results: dict[str, DataFrame]) -> DataFrame:
-    """One row per report with its number of rows; running it runs every report."""
-    counted = [
-        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
-        for name, df in results.items()
-    ]
-    out = counted[0]
-    for c in counted[1:]:
-        out = out.unionByName(c)
-    return out
+def write_report_suite(results: dict[str, DataFrame], target: str) -> DataFrame:
+    """Write every report to a table of its own below ``target``; one row per report with its path and rows."""
+    written = []
+    for name, report in results.items():
+        path = f"{target}/{name}"
+        report.write.mode("overwrite").parquet(path)
+        written.append((name, path, report.sparkSession.read.parquet(path).count()))
+    spark = next(iter(results.values())).sparkSession
+    return spark.createDataFrame(written, "report string, path string, rows bigint")
 
 
 # --- jobs over a folder of tables -------------------------------------------------
 
 
 def run_publish_clean_partitioned(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    target = target or job_path(spark, "clean_sales_by_month")
+    target = target or fresh_path(spark, "clean_sales_by_month")
     return publish_clean_partitioned(spark, clean_from(spark, folder), target)
 
 
-def run_sales_report_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean once, store, then run all sixteen reports over the stored table."""
-    return suite_overview(sales_report_suite(store_clean(spark, folder, job_path(spark, "report_suite_clean"))))
+def run_sales_report_suite(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Clean once, store, then write all sixteen reports over the stored table."""
+    target = target or fresh_path(spark, "report_suite")
+    return write_report_suite(sales_report_suite(store_clean(spark, folder, f"{target}/clean")), f"{target}/reports")
 
 
 def run_revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.revenue_reconciliation(store_clean(spark, folder, job_path(spark, "reconciliation_clean")))
+    return audits.revenue_reconciliation(store_clean(spark, folder, fresh_path(spark, "reconciliation_clean")))

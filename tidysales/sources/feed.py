@@ -21,13 +21,12 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tidysales.sources.schemas import FEED_HEADER, FEED_ROWS, RAW_COLUMNS
 
 # One CSV field: double-quoted with inner quotes doubled, or plain without quotes.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# The possessive quantifiers (++ and *+) match without recursion, so no field is too long.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 # A whole well-formed line: fields separated by commas.
-_WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*$"
-# A comma outside quotes: followed by an even number of quote characters.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
-_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
+_WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+_NUMBER = r"^-?[0-9]++(\.[0-9]++)?\z"
+_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?\z"
 _FLAGS = ("true", "false", "1", "0")
 
 # Field order of an export line: the transaction columns without loaded_at.
@@ -38,7 +37,7 @@ _NUMERIC_FIELDS = ("price_per_unit", "quantity", "total_spent")
 def _unquote(field: Column) -> Column:
     """Strip the outer quotes of a quoted field and undouble its inner quotes."""
     quoted = field.startswith('"')
-    inner = F.regexp_replace(F.regexp_replace(field, r'^"|"$', ""), '""', '"')
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, inner).otherwise(field)
 
 
@@ -73,7 +72,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     The work is staged so that each costly expression (the split, the unquoting,
     the date parse) is computed once per line and later steps read its result.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     stage1 = lines.select(
         "file_name",
         "line_no",
@@ -82,8 +81,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         text.alias("_text"),
     )
     skipped = (F.col("_text") == "") | (F.col("_text") == F.lit(FEED_HEADER))
-    raw_fields = F.split(F.col("_text"), _SEPARATOR, -1)
-    shaped = F.col("_text").rlike(_WELL_FORMED) & (F.size(raw_fields) == len(FEED_FIELDS))
+    # With a comma in front, every field of a well-formed line is a comma and its text.
+    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), "_text"), F.lit(f",({_FIELD})"), F.lit(1))
+    shaped = F.col("_text").rlike(_WELL_FORMED)
     stage2 = stage1.select(
         "file_name",
         "line_no",
@@ -91,7 +91,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "line",
         skipped.alias("_skipped"),
         F.when(~skipped & shaped, F.transform(raw_fields, _unquote)).alias("_fields"),
-    )
+    ).withColumn("_fields", F.when(F.size("_fields") == len(FEED_FIELDS), F.col("_fields")))
 
     def f(name: str) -> Column:
         return F.get(F.col("_fields"), FEED_FIELDS.index(name))
@@ -157,8 +157,10 @@ def file_summary(classified: DataFrame) -> DataFrame:
     )
 
 
-def write_ingested(classified: DataFrame, target: str) -> None:
-    """Write accepted rows and rejected lines in one pass, partitioned by ``status``.
+def write_ingested(classified: DataFrame, target: str, delivery: str = "all") -> None:
+    """Add accepted rows and rejected lines to ``target`` in one pass, partitioned by delivery and ``status``.
+
+    Ingesting the same delivery again replaces its own rows; other deliveries stay.
 
     Accepted rows keep their typed columns and rejected lines their text and reason;
     the other columns are left NULL. Skipped lines are not stored.
@@ -171,16 +173,14 @@ def write_ingested(classified: DataFrame, target: str) -> None:
         F.when(~accepted, F.col("line")).alias("line"),
         "reason",
         "status",
+        F.lit(delivery).alias("delivery"),
     )
-    kept.write.mode("overwrite").partitionBy("status").parquet(target)
+    kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery", "status").parquet(target)
 
 
 def read_accepted(spark, target: str) -> DataFrame:
     """Accepted rows written by :func:`write_ingested` (empty when no line was accepted)."""
-    try:
-        return spark.read.schema(FEED_ROWS).parquet(f"{target}/status=accepted")
-    except AnalysisException:
-        return spark.createDataFrame([], FEED_ROWS)
+    return _read_ingested(spark, target, "accepted", FEED_ROWS)
 
 
 QUARANTINE = StructType(
@@ -195,7 +195,13 @@ QUARANTINE = StructType(
 
 def read_quarantine(spark, target: str) -> DataFrame:
     """Rejected lines written by :func:`write_ingested` (empty when none was rejected)."""
+    return _read_ingested(spark, target, "rejected", QUARANTINE)
+
+
+def _read_ingested(spark, target: str, status: str, schema: StructType) -> DataFrame:
+    """Stored rows of one status over all deliveries."""
+    stored = StructType([*schema.fields, StructField("delivery", StringType()), StructField("status", StringType())])
     try:
-        return spark.read.schema(QUARANTINE).parquet(f"{target}/status=rejected")
+        return spark.read.schema(stored).parquet(target).where(F.col("status") == status).select(schema.names)
     except AnalysisException:
-        return spark.createDataFrame([], QUARANTINE)
+        return spark.createDataFrame([], schema)

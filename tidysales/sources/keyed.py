@@ -30,11 +30,9 @@ def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def spread_over_tasks(df: DataFrame, partition_col: str, salt_cols: Sequence[str], spread: int = 64) -> DataFrame:
-    """Shuffle so that each value of ``partition_col`` is written by up to ``spread``
-    tasks (salt: a hash of ``salt_cols``), never a whole large partition by one task."""
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(spread))
-    return df.repartition(F.col(partition_col), salt)
+def spread_over_tasks(df: DataFrame, partition_col: str) -> DataFrame:
+    """Gather the rows of each value of ``partition_col``; Spark splits large ones over more tasks."""
+    return df.hint("rebalance", partition_col)
 
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -71,7 +69,7 @@ def upsert_buckets(
         candidates = current.unionByName(incoming)
     merged = best_per_key(candidates, list(keys), order)
     (
-        spread_over_tasks(merged, BUCKET, keys)
+        spread_over_tasks(merged, BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -18,21 +17,17 @@ def write_partitioned(
     path: str,
     partition_cols: Sequence[str],
     only_written_partitions: bool = False,
-    spread: int = 64,
 ) -> None:
     """Write ``df`` partitioned by ``partition_cols``.
 
-    Rows are shuffled by the partition columns plus a salt (a hash of the whole row
-    modulo ``spread``), so each task writes few partition folders and each folder is
-    written by up to ``spread`` tasks: a large partition (one month of a huge table)
-    is not left to a single task. The salt is deterministic, so a retried task
-    writes the same rows. The whole table is replaced, or with
+    Rows are gathered by the partition columns, so each task writes few partition
+    folders, and adaptive execution splits a large one (a month of a huge table) over
+    as many tasks as its size asks for. The whole table is replaced, or with
     ``only_written_partitions`` only the partitions present in ``df``.
     """
     mode = "dynamic" if only_written_partitions else "static"
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
     (
-        df.repartition(*[F.col(c) for c in partition_cols], salt)
+        df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .partitionBy(*partition_cols)

@@ -19,7 +19,7 @@ by batch id or bucket, so a replayed batch leaves the same tables.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +41,7 @@ from tidysales.plans.cleaning import (
     recompute_total,
     standardize_date,
 )
-from tidysales.sources.schemas import CLEAN_COLUMNS, RAW_COLUMNS, SHOP_TXNS
+from tidysales.sources.schemas import CLEAN_COLUMNS, CLEAN_SALES, RAW_COLUMNS, SHOP_TXNS
 from tidysales.streaming.jobs import landing_stream, start_foreach_batch
 from tidysales.sources.keyed import BATCH, BUCKET, bucket_of, read_if_exists, spread_over_tasks, write_batch_part
 
@@ -103,6 +103,18 @@ class CleanSink:
     def part(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    schemas: dict[str, StructType] = field(default_factory=dict)
+
+    def stored(self, spark: SparkSession, name: str) -> DataFrame:
+        """A part table; one that no batch had rows for yet is empty."""
+        return spark.read.schema(self.schemas[name]).parquet(self.part(name))
+
+    def write(self, name: str, rows: DataFrame, batch_id: int, bucketed: bool = False) -> None:
+        last = [BUCKET, BATCH] if bucketed else [BATCH]
+        fields = [f for f in rows.schema.fields if f.name not in last]
+        self.schemas[name] = StructType([*fields, *(StructField(c, LongType()) for c in last)])
+        (_write_bucketed_part if bucketed else write_batch_part)(rows, self.part(name), batch_id)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select(*RAW_COLUMNS).withColumn(BUCKET, bucket_of(["customer_id"], self.buckets)).persist()
@@ -113,16 +125,10 @@ class CleanSink:
             keyed = add_category_price_key(fill_price(rows))
             with_item = keyed.where(F.col("item").isNotNull())
             donors = with_item.select(KEY, "item").distinct().groupBy(KEY).agg(F.min("item").alias("_donor"))
-            write_batch_part(donors, self.part("donor_parts"), batch_id)
-            write_batch_part(
-                keyed.where(F.col("item").isNull()).select(KEY, BUCKET).distinct(),
-                self.part("itemless_keys"),
-                batch_id,
-            )
-            _write_bucketed_part(
-                _quantity_sums(with_item, list(QUANTITY_GROUP), True), self.part("group_parts"), batch_id
-            )
-            _write_bucketed_part(_quantity_sums(rows, ["customer_id"], False), self.part("customer_parts"), batch_id)
+            self.write("donor_parts", donors, batch_id)
+            self.write("itemless_keys", keyed.where(F.col("item").isNull()).select(KEY, BUCKET).distinct(), batch_id)
+            self.write("group_parts", _quantity_sums(with_item, list(QUANTITY_GROUP), True), batch_id, bucketed=True)
+            self.write("customer_parts", _quantity_sums(rows, ["customer_id"], False), batch_id, bucketed=True)
             touched = self._touched_buckets(spark, rows, batch_id)
         finally:
             rows.unpersist()
@@ -132,13 +138,13 @@ class CleanSink:
     def _touched_buckets(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> list[int]:
         """Buckets of this batch's customers, plus buckets of item-less rows whose key
         got a new or smaller donor in this batch. At most ``buckets`` numbers."""
-        parts = spark.read.parquet(self.part("donor_parts"))
+        parts = self.stored(spark, "donor_parts")
         before = parts.where(F.col(BATCH) < batch_id).groupBy(KEY).agg(F.min("_donor").alias("_before"))
         now = parts.where(F.col(BATCH) == batch_id).select(KEY, "_donor")
         changed = now.join(before, on=KEY, how="left").where(
             F.col("_before").isNull() | (F.col("_donor") < F.col("_before"))
         ).select(KEY)
-        itemless = spark.read.parquet(self.part("itemless_keys"))
+        itemless = self.stored(spark, "itemless_keys")
         by_donor = itemless.join(changed, on=KEY, how="left_semi").select(BUCKET)
         by_customer = rows.select(BUCKET)
         return sorted(r[0] for r in by_customer.union(by_donor).distinct().collect())
@@ -153,7 +159,7 @@ class CleanSink:
         keyed = add_category_price_key(fill_price(open_raw)).withColumn("_missing_item", F.col("item").isNull())
         wanted_keys = keyed.where(F.col("_missing_item")).select(KEY).distinct()
         donors = materialize_lookup(
-            spark.read.parquet(self.part("donor_parts"))
+            self.stored(spark, "donor_parts")
             .join(wanted_keys, on=KEY, how="left_semi")
             .groupBy(KEY)
             .agg(F.min("_donor").alias("_donor")),
@@ -165,7 +171,7 @@ class CleanSink:
         group = list(QUANTITY_GROUP)
         # Item-less rows add their known quantities under the item filled here.
         late = _quantity_sums(filled.where(F.col("_missing_item")), group, True)
-        parts = spark.read.parquet(self.part("group_parts")).where(in_touched).drop(BATCH)
+        parts = self.stored(spark, "group_parts").where(in_touched).drop(BATCH)
         sums = _merge_sums(parts.unionByName(late), group)
         names = method_mean_names(PAYMENT_METHODS)
         group_means = materialize_lookup(
@@ -177,7 +183,7 @@ class CleanSink:
             self.max_broadcast_rows,
         )
         customer_sums = _merge_sums(
-            spark.read.parquet(self.part("customer_parts")).where(in_touched), ["customer_id"]
+            self.stored(spark, "customer_parts").where(in_touched), ["customer_id"]
         )
         customer_means = materialize_lookup(
             customer_sums.select("customer_id", safe_ratio(F.col("_s"), F.col("_c")).alias("_mean_fallback")),
@@ -196,7 +202,7 @@ class CleanSink:
             fallback_means=customer_means,
         )
         (
-            spread_over_tasks(_finish(imputed).select(*CLEAN_COLUMNS, BUCKET), BUCKET, ["transaction_id", "loaded_at"])
+            spread_over_tasks(_finish(imputed).select(*CLEAN_COLUMNS, BUCKET), BUCKET)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
@@ -205,14 +211,14 @@ class CleanSink:
 
 
 def start_clean_stream(
-    spark: SparkSession, landing: str, root: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, landing: str, root: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Maintain the clean table under ``root`` from transaction rows landing in ``landing``."""
-    return start_foreach_batch(landing_stream(spark, landing, SHOP_TXNS), CleanSink(root), checkpoint, available_now)
+    return start_foreach_batch(landing_stream(spark, landing, SHOP_TXNS, files_per_batch), CleanSink(root), checkpoint, available_now)
 
 
 def read_clean_stream(spark: SparkSession, root: str) -> DataFrame:
     """The maintained clean table: rows cleaned once plus the re-cleaned open rows."""
-    known = spark.read.parquet(f"{root}/known").select(*CLEAN_COLUMNS)
-    open_rows = read_if_exists(spark, f"{root}/open_clean")
+    known = spark.read.schema(CLEAN_SALES).parquet(f"{root}/known").select(*CLEAN_COLUMNS)
+    open_rows = read_if_exists(spark, f"{root}/open_clean", CLEAN_SALES)
     return known if open_rows is None else known.unionByName(open_rows.select(*CLEAN_COLUMNS))

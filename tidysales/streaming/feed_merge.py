@@ -124,11 +124,11 @@ def start_feed_merge_stream(
     landing: str,
     changes: str,
     checkpoint: str,
-    available_now: bool = True,
+    available_now: bool = True, files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Merge the starting table and arriving feed lines by transaction id."""
     table_rows = spark.readStream.schema(_start_schema()).parquet(start_folder)
-    feed_rows = as_feed_candidates(feed.accepted_rows(feed.classify_lines(landing_stream(spark, landing, FEED_LINES))), RAW_COLUMNS)
+    feed_rows = as_feed_candidates(feed.accepted_rows(feed.classify_lines(landing_stream(spark, landing, FEED_LINES, files_per_batch))), RAW_COLUMNS)
     stateful = _versions(table_rows).unionByName(_versions(feed_rows)).groupBy(KEY).applyInPandasWithState(
         keep_latest_version,
         outputStructType=VERSION_SCHEMA,
@@ -140,10 +140,10 @@ def start_feed_merge_stream(
 
 
 def start_quarantine_stream(
-    spark: SparkSession, landing: str, rejects: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, landing: str, rejects: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Quarantine rejected feed lines as they arrive."""
-    return start_foreach_batch(landing_stream(spark, landing, FEED_LINES), QuarantineSink(rejects), checkpoint, available_now)
+    return start_foreach_batch(landing_stream(spark, landing, FEED_LINES, files_per_batch), QuarantineSink(rejects), checkpoint, available_now)
 
 
 def _start_schema() -> StructType:
