@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -29,12 +29,17 @@ class Words(NamedTuple):
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges of about ``limit`` bytes of text each, so that working memory follows the text, not the row count."""
+    """Row ranges of about ``limit`` bytes of text each, so that working memory follows the text, not the row count.
+
+    After the last range, memory that Arrow holds in reserve goes back to the system, as
+    idle workers would keep it.
+    """
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     group = np.cumsum(sizes, dtype=np.int64) // limit
     cuts = np.flatnonzero(np.diff(group)) + 1
     bounds = [0, *cuts.tolist(), len(texts)]
     yield from ((a, b) for a, b in zip(bounds, bounds[1:]) if a < b)
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:
