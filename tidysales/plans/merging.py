@@ -200,13 +200,13 @@ def run_upsert_feed_into_sales(spark: SparkSession, folder: str, target: str | N
     """Merge the accepted feed into the current ``shop_txns`` by id and write the result.
 
     The feed is parsed once: rejected lines go to the quarantine beside the accepted
-    rows and are never merged. Every run writes a new version and leaves earlier ones as
-    they are, so a failed run loses nothing.
+    rows and are never merged. Every run writes a new version of the table and leaves
+    earlier ones as they are, so a failed run loses nothing.
     """
-    base = f"{target}/{uuid.uuid4().hex}" if target else fresh_path(spark, "upserted_sales")
+    base = target or fresh_path(spark, "upserted_sales")
     feed.write_ingested(feed.classify_lines(feed_lines_in(spark, folder)), f"{base}/feed")
     merged = upsert_feed(shop_txns_in(spark, folder), feed.read_accepted(spark, f"{base}/feed"))
-    return write_and_reload(spark, merged, f"{base}/table")
+    return write_and_reload(spark, merged, f"{base}/table/{uuid.uuid4().hex}")
 
 
 def run_upsert_change_counts(spark: SparkSession, folder: str) -> DataFrame:
