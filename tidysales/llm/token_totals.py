@@ -73,7 +73,7 @@ def _store_sums(changes: DataFrame, store: str, batch: str, vocabulary: str, ver
     spark, attempt = changes.sparkSession, uuid.uuid4().hex
     counted = changes.select("source", "lang", "sign", token_count(F.col("text"), vocabulary).alias("tokens"))
     sums = counted.groupBy("source", "lang").agg(F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
-    sums.select(F.lit(attempt).alias("attempt"), "source", "lang", F.lit(version).alias("tokenizer"), "documents", "tokens").coalesce(1).write.mode("append").parquet(f"{store}/sums")
+    sums.select(F.lit(attempt).alias("attempt"), "source", "lang", F.lit(version).alias("tokenizer"), "documents", "tokens").write.mode("append").parquet(f"{store}/sums")
     spark.createDataFrame([(batch, attempt)], "batch string, attempt string").coalesce(1).write.mode("append").parquet(f"{store}/commits")
 
 
