@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
-from tidysales.plans import audits, cleaning, merging, profiles, publishing, reports
+from tidysales.plans import audits, cleaning, customers, merging, profiles, publishing, reports, standardizing
 
 CASES = {
     "clean_sales": (cleaning.run_clean_sales, cleaning.CLEAN_SALES_OUTPUT_SQL),
@@ -21,6 +21,8 @@ CASES = {
     "imputation_tier_counts": (cleaning.run_imputation_tier_counts, cleaning.IMPUTATION_TIER_COUNTS_SQL),
     "dedupe_sales": (merging.run_dedupe_sales, merging.DEDUPE_SALES_SQL),
     "dedupe_then_clean": (merging.run_dedupe_then_clean, merging.DEDUPE_THEN_CLEAN_SQL),
+    "customer_category_loyalty": (customers.run_customer_category_loyalty, customers.CUSTOMER_CATEGORY_LOYALTY_SQL),
+    "standardize_labels": (standardizing.run_standardize_labels, standardizing.STANDARDIZE_LABELS_SQL),
     "duplicate_id_report": (merging.run_duplicate_id_report, merging.DUPLICATE_ID_REPORT_SQL),
 }
 CASES.update(

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidysales.functions.text import nfc
+
 # Leading or trailing white space, Unicode-aware.
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
 
@@ -15,3 +17,11 @@ def strip_outer_space(c: Column) -> Column:
 def fold_label(c: Column) -> Column:
     """Canonical form of a label: outer white space removed, lower-cased."""
     return F.lower(strip_outer_space(c))
+
+
+def fold_name(c: Column) -> Column:
+    """Form in which item names compare: Unicode NFC, outer white space removed, lower-cased.
+
+    Runs in Python; apply it to distinct names, not to every row.
+    """
+    return fold_label(nfc(c))

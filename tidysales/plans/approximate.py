@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidysales.operators.profiling import approx_distinct_counts
-from tidysales.plans.cleaning import clean_from
+from tidysales.plans.cleaning import clean_from, repair_items
 from tidysales.plans.reports import REV
 from tidysales.sources.schemas import RAW_COLUMNS
 from tidysales.sources.tables import shop_txns_in
@@ -87,4 +87,4 @@ def run_approx_spend_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_approx_top_items_by_count(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_top_items_by_count(clean_from(spark, folder))
+    return approx_top_items_by_count(repair_items(shop_txns_in(spark, folder)))

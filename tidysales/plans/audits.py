@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidysales.functions.labels import fold_label, strip_outer_space
-from tidysales.functions.text import nfc
+from tidysales.functions.labels import fold_label, fold_name
 from tidysales.operators.lookup import DEFAULT_BROADCAST_ROWS, materialize_lookup
 from tidysales.plans import reports
-from tidysales.plans.cleaning import clean_sales, over_clean
+from tidysales.plans.cleaning import add_category_price_key, clean_sales, fill_price, over_clean
 from tidysales.sources.tables import catalog_in, shop_txns_in
 
 # Money differences at or below half a cent count as equal.
@@ -80,9 +79,36 @@ def catalog_price_check(
     )
 
 
-def _item_match_key(item_col: str) -> F.Column:
-    # Names compare after NFC normalisation, outer white space removal and lower-casing.
-    return F.lower(strip_outer_space(nfc(F.col(item_col))))
+def price_change_log(
+    raw: DataFrame, catalog: DataFrame, max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Sale dates on which a catalogue item's price moved away from the list price or back to it.
+
+    An item's price on a date is the one most of its rows carry; ties go to the list
+    price, then to the least. Windows run over one row per item and date.
+    """
+    listed = materialize_lookup(catalog.select("item_id", "category", "item", "list_price"), max_broadcast_rows)
+    item = ["item_id", "category", "item", "list_price"]
+    sold = (
+        raw.where(F.col("price_per_unit").isNotNull())
+        .select("category", "item", F.col("transaction_date").cast("date").alias("sale_date"), F.col("price_per_unit").alias("price"))
+        .join(listed.side(), on=["category", "item"], how="inner")
+    )
+    counted = sold.groupBy(*item, "sale_date", "price").agg(F.count(F.lit(1)).alias("_rows"))
+    off = F.abs(F.col("price") - F.col("list_price")) > CENT_TOLERANCE
+    daily = counted.groupBy(*item, "sale_date").agg(
+        F.min(F.struct(-F.col("_rows"), off.alias("off"), "price")).alias("_day")
+    )
+    before = F.lag("_day.off", 1, False).over(Window.partitionBy("item_id").orderBy("sale_date"))
+    return daily.withColumn("_before", before).where(F.col("_day.off") != F.col("_before")).select(
+        "item_id",
+        "category",
+        "item",
+        "sale_date",
+        F.when(F.col("_day.off"), "away").otherwise("back").alias("change"),
+        "list_price",
+        F.col("_day.price").alias("price"),
+    )
 
 
 def unknown_items(
@@ -103,14 +129,14 @@ def unknown_items(
     matches = materialize_lookup(
         catalog.select(
             F.col("category").alias("_cat"),
-            _item_match_key("item").alias("_match"),
+            fold_name(F.col("item")).alias("_match"),
             "item_id",
         )
         .groupBy("_cat", "_match")
         .agg(F.min("item_id").alias("likely_item_id")),
         max_broadcast_rows,
     )
-    keyed = unknown.withColumn("_match", _item_match_key("item"))
+    keyed = unknown.withColumn("_match", fold_name(F.col("item")))
     side = matches.side()
     joined = keyed.join(
         side, on=(keyed["category"].eqNullSafe(side["_cat"])) & (keyed["_match"] == side["_match"]), how="left"
@@ -250,12 +276,10 @@ def revenue_reconciliation(clean: DataFrame) -> DataFrame:
 # --- jobs over a folder of tables -------------------------------------------------
 
 
-def _clean_with_source(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_sales(shop_txns_in(spark, folder), keep_source=True)
-
-
 def run_donor_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    return donor_conflicts(_clean_with_source(spark, folder))
+    """Conflicts among stored items; only the price repair matters for them, so nothing else runs."""
+    keyed = add_category_price_key(fill_price(shop_txns_in(spark, folder)))
+    return donor_conflicts(keyed.withColumn("source_item", F.col("item")))
 
 
 def run_total_mismatch_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,6 +294,10 @@ def run_catalog_price_check(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_price_check(shop_txns_in(spark, folder), catalog_in(spark, folder))
 
 
+def run_price_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    return price_change_log(shop_txns_in(spark, folder), catalog_in(spark, folder))
+
+
 def run_unknown_items(spark: SparkSession, folder: str) -> DataFrame:
     return unknown_items(shop_txns_in(spark, folder), catalog_in(spark, folder))
 
@@ -329,6 +357,22 @@ SELECT u.category, u.item, u.rows,
           AND keyed.k = lower(regexp_replace(nfc_normalize(u.item), '^\s+|\s+$', '', 'g')))
          AS likely_item_id
 FROM unknown u
+""",
+    "price_change_log": """
+WITH counted AS (
+  SELECT item_id, category, item, list_price, CAST(transaction_date AS DATE) AS sale_date,
+         price_per_unit AS price, COUNT(*) AS n, abs(price_per_unit - list_price) > 0.005 AS off_list
+  FROM shop_txns JOIN catalog_items USING (category, item)
+  WHERE price_per_unit IS NOT NULL GROUP BY ALL
+), daily AS (
+  SELECT * FROM counted
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY item_id, sale_date ORDER BY n DESC, off_list, price) = 1
+), compared AS (
+  SELECT *, LAG(off_list, 1, false) OVER (PARTITION BY item_id ORDER BY sale_date) AS off_before FROM daily
+)
+SELECT item_id, category, item, sale_date, CASE WHEN off_list THEN 'away' ELSE 'back' END AS change,
+       list_price, price
+FROM compared WHERE off_list <> off_before
 """,
     "unsold_catalog_items": """
 SELECT item_id, category, item, list_price FROM catalog_items c

@@ -126,6 +126,19 @@ def add_calendar_names(df: DataFrame) -> DataFrame:
     return add_month(add_week_day(df))
 
 
+def repair_items(raw: DataFrame, max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """The first three repairs: price, key and item. Enough for queries about items and observed quantities."""
+    return fill_item(add_category_price_key(fill_price(raw)), max_broadcast_rows)
+
+
+def repair_values(
+    raw: DataFrame, tier_col: str | None = None, max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """All five repairs; the sale's time of day and the discount flag stay as stored."""
+    df = impute_quantity(repair_items(raw, max_broadcast_rows), tier_col=tier_col, max_broadcast_rows=max_broadcast_rows)
+    return recompute_total(combine_quantity(df))
+
+
 def clean_sales(
     raw: DataFrame,
     max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
@@ -143,12 +156,7 @@ def clean_sales(
         df = df.withColumn("source_price_per_unit", F.col("price_per_unit")).withColumn(
             "source_item", F.col("item")
         )
-    df = fill_price(df)
-    df = add_category_price_key(df)
-    df = fill_item(df, max_broadcast_rows)
-    df = impute_quantity(df, tier_col=tier_col, max_broadcast_rows=max_broadcast_rows)
-    df = combine_quantity(df)
-    df = recompute_total(df)
+    df = repair_values(df, tier_col, max_broadcast_rows)
     df = standardize_date(df)
     df = recode_discount(df)
     df = add_calendar_names(df)
@@ -249,11 +257,11 @@ def run_preview_item_fill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_quantity_means(spark: SparkSession, folder: str) -> DataFrame:
-    return quantity_means(clean_from(spark, folder))
+    return quantity_means(repair_items(shop_txns_in(spark, folder)))
 
 
 def run_impute_quantity_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return impute_quantity_by_category(clean_from(spark, folder))
+    return impute_quantity_by_category(shop_txns_in(spark, folder))
 
 
 def run_imputation_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidysales.functions.numeric import safe_ratio
 from tidysales.plans.cleaning import clean_from, over_clean
 from tidysales.plans.reports import REV
 
@@ -63,6 +64,44 @@ def customer_rfm(clean: DataFrame) -> DataFrame:
     )
 
 
+def customer_category_loyalty(clean: DataFrame) -> DataFrame:
+    """Per customer: the category they spend most in, its share of their revenue, and how many categories they buy from.
+
+    Rows are summed per customer and category first. Sums compare in cents; ties go to
+    the least category.
+    """
+    spent = clean.groupBy("customer_id", "category").agg(F.sum(F.coalesce(F.col(REV), F.lit(0.0))).alias("_rev"))
+    known = F.col("category").isNotNull()
+    rank = F.struct(-F.round("_rev", 2).cast("decimal(38,2)"), "category", "_rev")
+    per_customer = spent.groupBy("customer_id").agg(
+        F.min(F.when(known, rank)).alias("_top"),
+        F.sum("_rev").alias("_all"),
+        F.count_if(known).alias("categories"),
+    )
+    return per_customer.select(
+        "customer_id",
+        F.col("_top.category").alias("top_category"),
+        safe_ratio(F.col("_top._rev"), F.col("_all")).alias("top_category_share"),
+        "categories",
+    )
+
+
+CUSTOMER_CATEGORY_LOYALTY_SQL = over_clean("""
+, spent AS (
+  SELECT customer_id, category, SUM(COALESCE(imputed_total_spent, 0)) AS rev FROM clean GROUP BY ALL
+), ranked AS (
+  SELECT *, SUM(rev) OVER (PARTITION BY customer_id) AS total,
+         COUNT(category) OVER (PARTITION BY customer_id) AS categories,
+         ROW_NUMBER() OVER (PARTITION BY customer_id
+                            ORDER BY category IS NULL, ROUND(rev, 2) DESC, category) AS place
+  FROM spent
+)
+SELECT customer_id, category AS top_category,
+       CASE WHEN category IS NOT NULL THEN rev / NULLIF(total, 0) END AS top_category_share, categories
+FROM ranked WHERE place = 1
+""")
+
+
 def new_vs_returning_customers(clean: DataFrame) -> DataFrame:
     """Per calendar year and month: buying customers, how many bought for the first
     time that month, and how many had bought in an earlier month.
@@ -110,3 +149,7 @@ def run_customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_new_vs_returning_customers(spark: SparkSession, folder: str) -> DataFrame:
     return new_vs_returning_customers(clean_from(spark, folder))
+
+
+def run_customer_category_loyalty(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_category_loyalty(clean_from(spark, folder))

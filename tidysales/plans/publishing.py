@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidysales.plans import audits, reports
-from tidysales.plans.cleaning import clean_from
+from tidysales.plans.cleaning import clean_from, clean_sales
+from tidysales.plans.merging import run_upsert_feed_into_sales
 from tidysales.sources.schemas import CLEAN_SALES
 from tidysales.sources.sinks import write_and_reload, write_partitioned
 from tidysales.workspace import fresh_path
@@ -82,5 +83,18 @@ def run_sales_report_suite(spark: SparkSession, folder: str, target: str | None
     return write_report_suite(sales_report_suite(store_clean(spark, folder, f"{target}/clean")), f"{target}/reports")
 
 
+def run_refresh_sales_mart(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge the delivered feed, clean the merged table and write all sixteen reports; returns the clean table.
+
+    Below ``target`` lie ``merged`` (with the feed's quarantine), ``clean`` and
+    ``reports``. A rerun replaces the clean table and the reports.
+    """
+    target = target or fresh_path(spark, "sales_mart")
+    merged = run_upsert_feed_into_sales(spark, folder, f"{target}/merged")
+    clean = write_and_reload(spark, clean_sales(merged), f"{target}/clean")
+    write_report_suite(sales_report_suite(clean), f"{target}/reports")
+    return clean
+
+
 def run_revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return audits.revenue_reconciliation(store_clean(spark, folder, fresh_path(spark, "reconciliation_clean")))

@@ -15,7 +15,7 @@ from tidysales.functions.calendar import month_name, week_day_name
 from tidysales.functions.labels import fold_label
 from tidysales.functions.numeric import round_half_away, safe_ratio
 from tidysales.operators.ranking import top_k_overall, top_k_within
-from tidysales.plans.cleaning import clean_from, over_clean
+from tidysales.plans.cleaning import CLEAN_SALES_SQL, clean_from, over_clean, repair_values
 from tidysales.sources.tables import shop_txns_in
 
 REV = "imputed_total_spent"
@@ -70,6 +70,17 @@ def transactions_by_year(clean: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_hour_of_day(repaired: DataFrame) -> DataFrame:
+    """Transactions and revenue per hour of sale, over repaired rows that still have their time of day.
+
+    Midnight exactly means that no time was recorded; these rows form the NULL hour.
+    Times are read as stored, whatever the session's time zone.
+    """
+    sold = F.col("transaction_date")
+    hour = F.when(sold != sold.cast("date").cast("timestamp_ntz"), F.hour(sold))
+    return repaired.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("transactions"), _revenue("revenue")).orderBy("hour")
+
+
 def month_by_year(clean: DataFrame, month: str = "January") -> DataFrame:
     """One month across years: transactions and revenue per transaction (2 decimals)."""
     per_year = (
@@ -298,7 +309,11 @@ def run_spend_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_transactions_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return transactions_by_year(clean_from(spark, folder))
+    return transactions_by_year(shop_txns_in(spark, folder))  # cleaning changes no year
+
+
+def run_revenue_by_hour_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue_by_hour_of_day(repair_values(shop_txns_in(spark, folder)))
 
 
 def run_month_by_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -416,6 +431,12 @@ WHERE rn <= {k} ORDER BY rn
 UNITS_SQL = "CAST(SUM(quantity_combined) AS BIGINT)"
 
 REPORT_SQL = {
+    "revenue_by_hour_of_day": (
+        f"WITH clean AS ({CLEAN_SALES_SQL.replace('CAST(transaction_date AS DATE) AS', 'transaction_date AS')})"
+        " SELECT CASE WHEN CAST(transaction_date AS TIME) <> TIME '00:00:00'"
+        " THEN CAST(hour(transaction_date) AS INTEGER) END AS hour,"
+        " COUNT(*) AS transactions, SUM(imputed_total_spent) AS revenue FROM clean GROUP BY 1"
+    ),
     "avg_spend_by_week_day": over_clean(
         "SELECT week_day, AVG(imputed_total_spent) AS avg_spent FROM clean GROUP BY week_day"
         " ORDER BY avg_spent DESC NULLS LAST"
