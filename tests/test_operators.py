@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import functions as F
 
 from tidysales.operators.dedupe import ascending_nulls_last, best_per_key
-from tidysales.operators.lookup import materialize_lookup, row_limit
+from tidysales.operators.lookup import materialize_lookup, measure
 from tidysales.operators.ranking import top_k_overall, top_k_within
 from tidysales.operators.repair import conditional_means, fill_from_donor
-from tidysales.sources.keyed import bucket_of, upsert_buckets
-from tidysales.workspace import fresh_path
 
 
 def test_top_k_within_orders_nulls(spark):
@@ -42,7 +38,14 @@ def test_lookup_size_check(spark):
     df = spark.range(10).withColumn("name", F.col("id").cast("string"))
     assert materialize_lookup(df, 10).small
     assert not materialize_lookup(df, 9).small
-    assert row_limit(df.schema, 1024) == 1024 // (32 + 8 + 48)
+    assert measure(df)[0] == 10
+
+
+def test_long_texts_count_towards_a_lookups_size(spark):
+    texts = spark.createDataFrame([("é" * 100_000,), (None,)], "name string")
+    rows, size = measure(texts.select("name", F.struct("name").alias("nested")))
+    assert rows == 2 and 400_000 < size < 401_000
+    assert measure(texts.limit(0)) == (0, 0)
 
 
 def test_donor_fill_same_with_and_without_broadcast(spark):
@@ -62,23 +65,3 @@ def test_conditional_means(spark):
     got = {r["grp"]: r for r in conditional_means(df, ["grp"], "q", "pay", {"Cash": "cash"}, "all").collect()}
     assert (got["g"]["all"], got["g"]["cash"]) == (3.0, 2.0)
     assert (got["h"]["all"], got["h"]["cash"]) == (None, None)
-
-
-def test_bucket_of_is_stable(spark):
-    df = spark.createDataFrame([("TXN_1",), ("TXN_2",)], "id string")
-    a = [r[0] for r in df.select(bucket_of(["id"], 64)).collect()]
-    b = [r[0] for r in df.select(bucket_of(["id"], 64)).collect()]
-    assert a == b and all(0 <= x < 64 for x in a)
-
-
-def test_upsert_buckets_is_replay_safe(spark):
-    path = fresh_path(spark, "test_upsert_buckets")
-    order = [F.col("v").asc()]
-    t = dt.datetime(2024, 1, 1)
-    first = spark.createDataFrame([("a", 3, t), ("b", 1, t)], "k string, v int, t timestamp_ntz")
-    second = spark.createDataFrame([("a", 2, t), ("c", 5, t)], "k string, v int, t timestamp_ntz")
-    upsert_buckets(spark, first, path, ["k"], order, 4)
-    upsert_buckets(spark, second, path, ["k"], order, 4)
-    upsert_buckets(spark, second, path, ["k"], order, 4)
-    got = sorted((r["k"], r["v"]) for r in spark.read.parquet(path).collect())
-    assert got == [("a", 2), ("b", 1), ("c", 5)]

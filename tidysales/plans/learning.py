@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tidysales.functions.labels import fold_label
 from tidysales.functions.numeric import round_half_away
+from tidysales.operators.lookup import materialize_lookup
 from tidysales.plans.cleaning import clean_from
 
 CATEGORICAL = ["category", "payment_method", "location", "discount_applied", "week_day", "month"]
@@ -89,8 +90,8 @@ def _category_means(train: DataFrame) -> DataFrame:
 
 
 def _join_category(rows: DataFrame, per_category: DataFrame) -> DataFrame:
-    """Attach per-category values, NULL matching NULL; one row per category, broadcast."""
-    side = F.broadcast(per_category)
+    """Attach per-category values, NULL matching NULL; one row per category."""
+    side = materialize_lookup(per_category).side()
     return rows.join(side, on=rows["category"].eqNullSafe(side["_category"]), how="left")
 
 

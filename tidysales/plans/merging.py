@@ -26,7 +26,6 @@ from tidysales.workspace import fresh_path
 
 KEY = "transaction_id"
 VERSION = "loaded_at"
-# Hash buckets of the merged table; a merge rewrites only the buckets its ids fall in.
 
 
 def dedupe_sales(raw: DataFrame) -> DataFrame:
@@ -190,12 +189,6 @@ def run_repeated_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_feed_files(feed_lines_in(spark, folder))
 
 
-def dedupe_for_merge(table: DataFrame) -> DataFrame:
-    """The table as merge candidates: one row per id (the merge's own tie rule), with provenance."""
-    merged = merge_latest(as_table_candidates(table, RAW_COLUMNS), RAW_COLUMNS, KEY, VERSION)
-    return merged.select(*RAW_COLUMNS, F.col(SOURCE_RANK).cast("int").alias(SOURCE_RANK), SOURCE_FILE, SOURCE_LINE)
-
-
 def run_upsert_feed_into_sales(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge the accepted feed into the current ``shop_txns`` by id and write the result.
 

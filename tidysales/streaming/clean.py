@@ -1,224 +1,58 @@
 """Maintain the clean table while transaction rows stream in.
 
-A row with both item and quantity known cleans by itself: its price, key, total and
-calendar columns come from the row alone. Such rows are cleaned once, as they
-arrive, and never touched again. The other rows ("open" rows: missing item or
-quantity, about a tenth) depend on donors and means that later rows can change, so
-they are kept aside and re-cleaned when something they depend on changes.
-
-Everything a re-clean needs is partitioned by a hash bucket of ``customer_id``:
-every quantity mean (group or customer) includes the customer, so a batch can only
-change the imputed values of open rows in the buckets of its own customers. The
-other way a batch changes open rows is a new, smaller donor item for a key; the
-buckets holding item-less rows with that key are re-cleaned too.
-
-Per batch, sums and donors are written as partial aggregates keyed by batch id and
-merged when read, so no batch rescans the complete rows, and every write is keyed
-by batch id or bucket, so a replayed batch leaves the same tables.
+What a row needs only itself for (price, key, date, labels) is done once, as it arrives.
+Missing items and quantities depend on donors and means that later rows can change, so
+they are filled when the table is read: each read sees all rows that have arrived, and a
+batch costs what its own rows cost, whatever the size of the table.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tidysales.functions.numeric import safe_ratio
-from tidysales.operators.lookup import DEFAULT_BROADCAST_ROWS, materialize_lookup
-from tidysales.operators.repair import impute_with_lookups, method_mean_names
 from tidysales.plans.cleaning import (
-    PAYMENT_METHODS,
-    QUANTITY_GROUP,
     add_calendar_names,
     add_category_price_key,
     combine_quantity,
+    fill_item,
     fill_price,
+    impute_quantity,
     recode_discount,
     recompute_total,
     standardize_date,
 )
+from tidysales.sources.batches import write_batch_part
 from tidysales.sources.schemas import CLEAN_COLUMNS, CLEAN_SALES, RAW_COLUMNS, SHOP_TXNS
 from tidysales.streaming.jobs import landing_stream, start_foreach_batch
-from tidysales.sources.keyed import BATCH, BUCKET, bucket_of, read_if_exists, spread_over_tasks, write_batch_part
-
-KEY = "category_price_per_unit"
-DEFAULT_BUCKETS = 64
-OPEN_RAW = StructType([*SHOP_TXNS.fields, StructField(BUCKET, LongType()), StructField(BATCH, LongType())])
-
-
-def _finish(df: DataFrame) -> DataFrame:
-    out = combine_quantity(df)
-    out = recompute_total(out)
-    out = standardize_date(out)
-    out = recode_discount(out)
-    return add_calendar_names(out)
-
-
-def clean_known_rows(rows: DataFrame) -> DataFrame:
-    """Clean rows whose item and quantity are known; nothing outside the row is needed."""
-    keyed = add_category_price_key(fill_price(rows.select(*RAW_COLUMNS)))
-    return _finish(keyed.withColumn("imputed_quantity", F.lit(None).cast("int"))).select(*CLEAN_COLUMNS)
-
-
-def _quantity_sums(rows: DataFrame, keys: list[str], with_methods: bool) -> DataFrame:
-    """Sums and counts of known quantities per key (and per listed payment method)."""
-    q = F.col("quantity")
-    aggs = [F.sum(q).alias("_s"), F.count(q).alias("_c")]
-    if with_methods:
-        for i, m in enumerate(PAYMENT_METHODS):
-            hit = F.col("payment_method") == F.lit(m)
-            aggs += [F.sum(F.when(hit, q)).alias(f"_s{i}"), F.count(F.when(hit, q)).alias(f"_c{i}")]
-    known = rows.where(q.isNotNull() & reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
-    return known.groupBy(BUCKET, *keys).agg(*aggs)
 
-
-def _merge_sums(parts: DataFrame, keys: list[str]) -> DataFrame:
-    sums = [c for c in parts.columns if c not in (*keys, BATCH, BUCKET)]
-    return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
-
-
-def _write_bucketed_part(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write the batch's rows under bucket and batch partitions, replacing an earlier attempt."""
-    (
-        df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET, BATCH)
-        .parquet(path)
-    )
+FILLED_ON_READ = ("imputed_quantity", "quantity_combined", "imputed_total_spent")
+ARRIVED = StructType([f for f in CLEAN_SALES.fields if f.name not in FILLED_ON_READ])
 
 
 @dataclass
 class CleanSink:
-    """Cleans each batch: known rows once, then re-cleans the open rows it can affect."""
-
-    root: str
-    buckets: int = DEFAULT_BUCKETS
-    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS
-
-    def part(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    """Repairs each batch's rows as far as they go alone and stores them under its batch id."""
 
-    schemas: dict[str, StructType] = field(default_factory=dict)
-
-    def stored(self, spark: SparkSession, name: str) -> DataFrame:
-        """A part table; one that no batch had rows for yet is empty."""
-        return spark.read.schema(self.schemas[name]).parquet(self.part(name))
-
-    def write(self, name: str, rows: DataFrame, batch_id: int, bucketed: bool = False) -> None:
-        last = [BUCKET, BATCH] if bucketed else [BATCH]
-        fields = [f for f in rows.schema.fields if f.name not in last]
-        self.schemas[name] = StructType([*fields, *(StructField(c, LongType()) for c in last)])
-        (_write_bucketed_part if bucketed else write_batch_part)(rows, self.part(name), batch_id)
+    store: str
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(*RAW_COLUMNS).withColumn(BUCKET, bucket_of(["customer_id"], self.buckets)).persist()
-        try:
-            complete = F.col("item").isNotNull() & F.col("quantity").isNotNull()
-            write_batch_part(clean_known_rows(rows.where(complete)), self.part("known"), batch_id)
-            _write_bucketed_part(rows.where(~complete), self.part("open_raw"), batch_id)
-            keyed = add_category_price_key(fill_price(rows))
-            with_item = keyed.where(F.col("item").isNotNull())
-            donors = with_item.select(KEY, "item").distinct().groupBy(KEY).agg(F.min("item").alias("_donor"))
-            self.write("donor_parts", donors, batch_id)
-            self.write("itemless_keys", keyed.where(F.col("item").isNull()).select(KEY, BUCKET).distinct(), batch_id)
-            self.write("group_parts", _quantity_sums(with_item, list(QUANTITY_GROUP), True), batch_id, bucketed=True)
-            self.write("customer_parts", _quantity_sums(rows, ["customer_id"], False), batch_id, bucketed=True)
-            touched = self._touched_buckets(spark, rows, batch_id)
-        finally:
-            rows.unpersist()
-        if touched:
-            self.reclean_buckets(spark, touched)
-
-    def _touched_buckets(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> list[int]:
-        """Buckets of this batch's customers, plus buckets of item-less rows whose key
-        got a new or smaller donor in this batch. At most ``buckets`` numbers."""
-        parts = self.stored(spark, "donor_parts")
-        before = parts.where(F.col(BATCH) < batch_id).groupBy(KEY).agg(F.min("_donor").alias("_before"))
-        now = parts.where(F.col(BATCH) == batch_id).select(KEY, "_donor")
-        changed = now.join(before, on=KEY, how="left").where(
-            F.col("_before").isNull() | (F.col("_donor") < F.col("_before"))
-        ).select(KEY)
-        itemless = self.stored(spark, "itemless_keys")
-        by_donor = itemless.join(changed, on=KEY, how="left_semi").select(BUCKET)
-        by_customer = rows.select(BUCKET)
-        return sorted(r[0] for r in by_customer.union(by_donor).distinct().collect())
-
-    def reclean_buckets(self, spark: SparkSession, touched: list[int]) -> None:
-        """Re-clean the open rows of the touched buckets with donors and means of all rows so far."""
-        in_touched = F.col(BUCKET).isin(touched)
-        stored = read_if_exists(spark, self.part("open_raw"), OPEN_RAW)
-        if stored is None:
-            return
-        open_raw = stored.where(in_touched).select(*RAW_COLUMNS, BUCKET)
-        keyed = add_category_price_key(fill_price(open_raw)).withColumn("_missing_item", F.col("item").isNull())
-        wanted_keys = keyed.where(F.col("_missing_item")).select(KEY).distinct()
-        donors = materialize_lookup(
-            self.stored(spark, "donor_parts")
-            .join(wanted_keys, on=KEY, how="left_semi")
-            .groupBy(KEY)
-            .agg(F.min("_donor").alias("_donor")),
-            self.max_broadcast_rows,
-        )
-        filled = keyed.join(donors.side(), on=KEY, how="left").withColumn(
-            "item", F.coalesce(F.col("item"), F.col("_donor"))
-        ).drop("_donor")
-        group = list(QUANTITY_GROUP)
-        # Item-less rows add their known quantities under the item filled here.
-        late = _quantity_sums(filled.where(F.col("_missing_item")), group, True)
-        parts = self.stored(spark, "group_parts").where(in_touched).drop(BATCH)
-        sums = _merge_sums(parts.unionByName(late), group)
-        names = method_mean_names(PAYMENT_METHODS)
-        group_means = materialize_lookup(
-            sums.select(
-                *group,
-                safe_ratio(F.col("_s"), F.col("_c")).alias("_mean_group"),
-                *[safe_ratio(F.col(f"_s{i}"), F.col(f"_c{i}")).alias(names[m]) for i, m in enumerate(PAYMENT_METHODS)],
-            ),
-            self.max_broadcast_rows,
-        )
-        customer_sums = _merge_sums(
-            self.stored(spark, "customer_parts").where(in_touched), ["customer_id"]
-        )
-        customer_means = materialize_lookup(
-            customer_sums.select("customer_id", safe_ratio(F.col("_s"), F.col("_c")).alias("_mean_fallback")),
-            self.max_broadcast_rows,
-        )
-        imputed = impute_with_lookups(
-            filled.drop("_missing_item"),
-            value="quantity",
-            group_keys=group,
-            method_col="payment_method",
-            methods=PAYMENT_METHODS,
-            fallback_key="customer_id",
-            out_col="imputed_quantity",
-            tier_col=None,
-            group_means=group_means,
-            fallback_means=customer_means,
-        )
-        (
-            spread_over_tasks(_finish(imputed).select(*CLEAN_COLUMNS, BUCKET), BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.part("open_clean"))
-        )
+        priced = add_category_price_key(fill_price(batch.select(*RAW_COLUMNS)))
+        arrived = add_calendar_names(recode_discount(standardize_date(priced)))
+        write_batch_part(arrived.select(*ARRIVED.names), self.store, batch_id)
 
 
 def start_clean_stream(
-    spark: SparkSession, landing: str, root: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None
+    spark: SparkSession, landing: str, store: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Maintain the clean table under ``root`` from transaction rows landing in ``landing``."""
-    return start_foreach_batch(landing_stream(spark, landing, SHOP_TXNS, files_per_batch), CleanSink(root), checkpoint, available_now)
+    """Maintain the clean table at ``store`` from transaction rows landing in ``landing``."""
+    return start_foreach_batch(landing_stream(spark, landing, SHOP_TXNS, files_per_batch), CleanSink(store), checkpoint, available_now)
 
 
-def read_clean_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The maintained clean table: rows cleaned once plus the re-cleaned open rows."""
-    known = spark.read.schema(CLEAN_SALES).parquet(f"{root}/known").select(*CLEAN_COLUMNS)
-    open_rows = read_if_exists(spark, f"{root}/open_clean", CLEAN_SALES)
-    return known if open_rows is None else known.unionByName(open_rows.select(*CLEAN_COLUMNS))
+def read_clean_stream(spark: SparkSession, store: str) -> DataFrame:
+    """The clean table over all rows so far."""
+    arrived = spark.read.schema(ARRIVED).parquet(store).select(*ARRIVED.names)
+    return recompute_total(combine_quantity(impute_quantity(fill_item(arrived)))).select(*CLEAN_COLUMNS)

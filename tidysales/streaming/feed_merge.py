@@ -1,111 +1,56 @@
-"""Merge delivered feed rows into the transaction table, keyed in Spark's state store.
-
-Two streams feed one stateful step: the starting table (one row per id, written once
-as the stream's first input) and the accepted rows parsed from arriving feed lines.
-Per transaction id the state holds the current version: the latest ``loaded_at``,
-a feed row beating a table row on a tie, then the greater file name and line
-number. Each micro-batch touches only its own ids and emits the versions that
-changed; the sink appends them per batch id, and the merged table is, per id, its
-latest change (merge-on-read). Rejected lines are quarantined by a second stream
-over the same landing folder.
+"""Merge delivered feed rows into the transaction table as they arrive.
+
+Per transaction id the latest ``loaded_at`` wins, a feed row before a table row on a
+tie, then the greater file name and line number: the preference of the batch merge.
+The starting table is the log's first base and never passes through the stream.
+Rejected lines are quarantined by a second stream over the same landing folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
-
-from tidysales.operators.dedupe import best_per_key
-from tidysales.operators.merge import SOURCE_FILE, SOURCE_LINE, SOURCE_RANK, as_feed_candidates
-from tidysales.plans.merging import dedupe_for_merge
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+
+from tidysales.operators.merge import (
+    SOURCE_FILE,
+    SOURCE_LINE,
+    SOURCE_RANK,
+    as_feed_candidates,
+    as_table_candidates,
+    merge_order,
+)
 from tidysales.sources import feed
+from tidysales.sources.batches import write_batch_part
 from tidysales.sources.schemas import FEED_LINES, RAW_COLUMNS, SHOP_TXNS
 from tidysales.streaming.jobs import landing_stream, start_foreach_batch
-from tidysales.sources.keyed import BATCH, write_batch_part
+from tidysales.streaming.version_log import VersionLog
 
 KEY = "transaction_id"
-_DOUBLES = [f.name for f in SHOP_TXNS.fields if f.dataType.typeName() == "double"]
-_FLAGS = [f"{c}_is_null" for c in _DOUBLES]
 VERSION_SCHEMA = StructType(
     [
         *SHOP_TXNS.fields,
         StructField(SOURCE_RANK, IntegerType()),
         StructField(SOURCE_FILE, StringType()),
         StructField(SOURCE_LINE, LongType()),
-        *[StructField(f, BooleanType()) for f in _FLAGS],
     ]
 )
-_NAMES = [f.name for f in VERSION_SCHEMA.fields]
-
-
-def _preference(row: dict) -> tuple:
-    """Larger is preferred: latest load, feed over table, greater file, greater line."""
-    file_name = row[SOURCE_FILE]
-    line_no = row[SOURCE_LINE]
-    return (
-        pd.Timestamp(row["loaded_at"]),
-        int(row[SOURCE_RANK]),
-        file_name if isinstance(file_name, str) else "",
-        int(line_no) if line_no is not None and not pd.isna(line_no) else -1,
-    )
-
-
-def _as_state(row: dict) -> tuple:
-    out = []
-    for name in _NAMES:
-        v = row[name]
-        if name in _DOUBLES and row[f"{name}_is_null"]:
-            v = None
-        elif name == SOURCE_LINE and (v is None or pd.isna(v)):
-            v = None
-        elif name == SOURCE_FILE and not isinstance(v, str):
-            v = None
-        out.append(v)
-    return tuple(out)
-
-
-def keep_latest_version(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per id: keep the preferred of the stored version and the batch's rows; emit it if it changed."""
-    rows = pd.concat(list(batches), ignore_index=True).to_dict("records")
-    best = max(rows, key=_preference)
-    if state.exists:
-        stored = dict(zip(_NAMES, state.get))
-        if _preference(stored) >= _preference(best):
-            return
-    state.update(_as_state(best))
-    yield pd.DataFrame([{n: best[n] for n in _NAMES}], columns=_NAMES)
-
-
-def _versions(rows: DataFrame) -> DataFrame:
-    return rows.select(
-        *RAW_COLUMNS,
-        F.col(SOURCE_RANK).cast("int").alias(SOURCE_RANK),
-        SOURCE_FILE,
-        SOURCE_LINE,
-        *[F.col(c).isNull().alias(f) for c, f in zip(_DOUBLES, _FLAGS)],
-    )
-
-
-def write_starting_table(spark: SparkSession, table: DataFrame, folder: str) -> None:
-    """Write the starting table (one row per id, with provenance) as the stream's first input."""
-    dedupe_for_merge(table).write.mode("overwrite").parquet(folder)
 
 
-@dataclass
-class VersionLogSink:
-    """Appends each batch's changed versions under its batch id."""
+def _latest_first() -> list[Column]:
+    return merge_order(RAW_COLUMNS, KEY, "loaded_at")
 
-    changes: str
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch_part(batch.select(*RAW_COLUMNS, SOURCE_RANK, SOURCE_FILE, SOURCE_LINE), self.changes, batch_id)
+def merged_sales(store: str) -> VersionLog:
+    """The merged table at ``store``, with the file and line each row came from."""
+    return VersionLog(store, VERSION_SCHEMA, KEY, _latest_first)
+
+
+def write_starting_table(table: DataFrame, store: str) -> None:
+    """Store the transactions that the feed is merged into."""
+    merged_sales(store).start_from(as_table_candidates(table, RAW_COLUMNS))
 
 
 @dataclass
@@ -119,24 +64,12 @@ class QuarantineSink:
 
 
 def start_feed_merge_stream(
-    spark: SparkSession,
-    start_folder: str,
-    landing: str,
-    changes: str,
-    checkpoint: str,
-    available_now: bool = True, files_per_batch: int | None = None,
+    spark: SparkSession, landing: str, store: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Merge the starting table and arriving feed lines by transaction id."""
-    table_rows = spark.readStream.schema(_start_schema()).parquet(start_folder)
-    feed_rows = as_feed_candidates(feed.accepted_rows(feed.classify_lines(landing_stream(spark, landing, FEED_LINES, files_per_batch))), RAW_COLUMNS)
-    stateful = _versions(table_rows).unionByName(_versions(feed_rows)).groupBy(KEY).applyInPandasWithState(
-        keep_latest_version,
-        outputStructType=VERSION_SCHEMA,
-        stateStructType=VERSION_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return start_foreach_batch(stateful, VersionLogSink(changes), checkpoint, available_now)
+    """Merge arriving feed lines into the table at ``store`` by transaction id."""
+    lines = landing_stream(spark, landing, FEED_LINES, files_per_batch)
+    rows = as_feed_candidates(feed.accepted_rows(feed.classify_lines(lines)), RAW_COLUMNS)
+    return start_foreach_batch(rows, merged_sales(store), checkpoint, available_now)
 
 
 def start_quarantine_stream(
@@ -146,18 +79,6 @@ def start_quarantine_stream(
     return start_foreach_batch(landing_stream(spark, landing, FEED_LINES, files_per_batch), QuarantineSink(rejects), checkpoint, available_now)
 
 
-def _start_schema() -> StructType:
-    return StructType(
-        [
-            *SHOP_TXNS.fields,
-            StructField(SOURCE_RANK, IntegerType()),
-            StructField(SOURCE_FILE, StringType()),
-            StructField(SOURCE_LINE, LongType()),
-        ]
-    )
-
-
-def read_merged(spark: SparkSession, changes: str) -> DataFrame:
-    """The merged table: per id, its latest changed version."""
-    log = spark.read.parquet(changes)
-    return best_per_key(log, KEY, [F.col(BATCH).desc()]).select(*RAW_COLUMNS)
+def read_merged(spark: SparkSession, store: str) -> DataFrame:
+    """The merged table as of the latest batch."""
+    return merged_sales(store).read(spark).select(*RAW_COLUMNS)
