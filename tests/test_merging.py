@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from tests.compare import assert_same_rows
 from tidysales.plans import merging
 from tidysales.sources import feed
+from tidysales.sources.schemas import SHOP_TXNS
 from tidysales.sources.tables import feed_lines_in, shop_txns_in
 
 
@@ -91,3 +92,12 @@ def test_upsert_job_updates_in_place_and_reruns_clean(spark, dataset):
     assert_same_rows(first_rows, expected)
     quarantine = feed.read_quarantine(spark, f"{target}/feed")
     assert quarantine.count() == feed.rejected_lines(feed.classify_lines(feed_lines_in(spark, dataset))).count()
+
+
+def test_versions_that_differ_in_the_place_of_a_null_are_two(spark):
+    columns = merging.RAW_COLUMNS
+    base = dict.fromkeys(columns) | {"transaction_id": "t"}
+    rows = [base | {"customer_id": "x"}, base | {"category": "x"}, base | {"category": "x"}]
+    raw = spark.createDataFrame([tuple(r[c] for c in columns) for r in rows], SHOP_TXNS)
+    found = merging.duplicate_id_report(raw).first()
+    assert (found["copies"], found["versions"]) == (3, 2)

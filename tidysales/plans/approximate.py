@@ -19,7 +19,7 @@ from tidysales.sources.tables import shop_txns_in
 # Relative standard deviation of the HyperLogLog++ estimates (10% is five deviations).
 DISTINCT_RSD = 0.02
 # Quantile summary accuracy: rank error at most 1 / accuracy of the values.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 1_000
 # Items tracked by the frequent-items sketch; count error is a few N / this.
 TRACKED_ITEMS = 10_000
 

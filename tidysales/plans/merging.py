@@ -43,9 +43,14 @@ def duplicate_id_report(raw: DataFrame) -> DataFrame:
     """Ids on two or more rows: rows, distinct versions, first and last load time.
 
     Rows are first collapsed to distinct versions with their multiplicity (combined
-    map-side), then versions are counted per id.
+    map-side), then versions are counted per id. Only ids, load times and 96 bits of
+    hashes of the other columns are shuffled, not the rows.
     """
-    versions = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    rest = [c for c in RAW_COLUMNS if c not in (KEY, VERSION)]
+    # Hashes skip NULLs, so which columns are NULL is hashed too.
+    content = [part for c in rest for part in (F.col(c), F.col(c).isNull())]
+    told = raw.select(KEY, VERSION, F.xxhash64(*content).alias("_long"), F.hash(*content).alias("_short"))
+    versions = told.groupBy(*told.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_id = versions.groupBy(KEY).agg(
         F.sum("_copies").cast("bigint").alias("copies"),
         F.count(F.lit(1)).alias("versions"),
@@ -203,7 +208,8 @@ def run_upsert_feed_into_sales(spark: SparkSession, folder: str, target: str | N
 
 
 def run_upsert_change_counts(spark: SparkSession, folder: str) -> DataFrame:
-    feed_rows = feed.accepted_rows(_parsed_feed(spark, folder))
+    # Several steps read the feed's rows, so they are parsed and stored once.
+    feed_rows = feed.accepted_rows(_parsed_feed(spark, folder)).checkpoint()
     return upsert_change_counts(shop_txns_in(spark, folder), feed_rows)
 
 

@@ -13,11 +13,11 @@ the JVM; every line is handled independently, so the work spreads over all tasks
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tidysales.sources.batches import read_if_exists
 from tidysales.sources.schemas import FEED_HEADER, FEED_ROWS, RAW_COLUMNS
 
 # One CSV field: double-quoted with inner quotes doubled, or plain without quotes.
@@ -201,7 +201,7 @@ def read_quarantine(spark, target: str) -> DataFrame:
 def _read_ingested(spark, target: str, status: str, schema: StructType) -> DataFrame:
     """Stored rows of one status over all deliveries."""
     stored = StructType([*schema.fields, StructField("delivery", StringType()), StructField("status", StringType())])
-    try:
-        return spark.read.schema(stored).parquet(target).where(F.col("status") == status).select(schema.names)
-    except AnalysisException:
+    rows = read_if_exists(spark, target, stored)
+    if rows is None:
         return spark.createDataFrame([], schema)
+    return rows.where(F.col("status") == status).select(schema.names)
