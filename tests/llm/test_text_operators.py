@@ -181,6 +181,15 @@ def test_edited_copies_are_aligned(spark, docs):
     assert {r.doc_id for r in decontamination.drop_leaks(table, items).collect()} == {None, *range(13)}
 
 
+@pytest.mark.parametrize("every", [5, 6])
+def test_an_edited_copy_is_found_where_no_text_holds_the_whole_item(spark, every):
+    edited = " ".join(w if k % every else f"other{k}" for k, w in enumerate(ITEM.split(), 1))
+    table = spark.createDataFrame([(1, prose(8, 50) + " " + edited + " " + prose(9, 50)), (2, prose(10, 90))], "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, ITEM)], "item_id bigint, text string")
+    assert [(r.doc_id, r.item_id) for r in decontamination.find_leaks(table, items).collect()] == [(1, 1)]
+    assert [r.doc_id for r in decontamination.drop_leaks(table, items).collect()] == [2]
+
+
 def test_near_duplicates_equal_brute_force(docs):
     def plain(text):
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))

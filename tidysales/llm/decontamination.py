@@ -1,9 +1,9 @@
 """Find passages of evaluation benchmarks in training texts, edited copies included.
 
-Runs of three words are counted over the whole corpus. The rarest run in every short
-stretch of an item is a seed; a text that holds one is aligned with the item around it
-(Smith-Waterman), which tolerates changed, added and missing words. Every item keeps its
-rarest seeds however often it was copied. Benchmarks are taken in blocks of bounded size.
+A text that shares a run of three words with an item is aligned with it around that run
+(Smith-Waterman), which tolerates changed, added and missing words. Every run of an item
+counts, as an edited copy may keep any of them. Stretches with too few of an item's words
+to reach the score are passed over. Benchmarks are taken in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from tidysales.llm.words import slices, split_words, window_hashes, word_hashes
 
 SEED_WORDS = 3
-#: Of each so many consecutive runs of an item, the rarest is a seed.
-STRETCH = 4
 MIN_SCORE = 0.5
 MIN_MATCHES = 8
 BLOCK_BYTES = 8 << 20
+#: Words looked up at a time.
+LOOKUPS = 1 << 20
 _MATCH = pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("first_word", pa.int64()), ("last_word", pa.int64())])
 
 
@@ -33,6 +33,7 @@ class Items(NamedTuple):
 
     ids: list[int | None]
     words: list[np.ndarray]
+    sizes: np.ndarray
     seeds: np.ndarray
     owners: np.ndarray
     places: np.ndarray
@@ -68,7 +69,7 @@ def _items(ids: list, texts: list[str]) -> Items:
     runs = [window_hashes(w, SEED_WORDS) for w in words]
     owners = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
     places = np.concatenate([np.arange(len(r)) for r in runs]) if runs else np.empty(0, np.int64)
-    return _sorted(Items(ids, words, np.concatenate(runs), owners, places))
+    return _sorted(Items(ids, words, np.diff(starts), np.concatenate(runs), owners, places))
 
 
 def _sorted(items: Items) -> Items:
@@ -76,33 +77,6 @@ def _sorted(items: Items) -> Items:
     return items._replace(seeds=items.seeds[order], owners=items.owners[order], places=items.places[order])
 
 
-def _rare_seeds(items: Items, times: dict[int, int]) -> Items:
-    """``items`` with only the rarest seed of each stretch; ``times`` counts texts by seed."""
-    often = np.array([times.get(int(s), 0) for s in items.seeds.view(np.int64)], np.int64)
-    keep = np.zeros(len(often), bool)
-    by_item = np.lexsort((items.places, items.owners))
-    for run in np.split(by_item, np.flatnonzero(np.diff(items.owners[by_item])) + 1):
-        for start in range(max(1, len(run) - STRETCH + 1) if len(run) else 0):
-            stretch = run[start : start + STRETCH]
-            keep[stretch[np.argmin(often[stretch])]] = True
-    return items._replace(seeds=items.seeds[keep], owners=items.owners[keep], places=items.places[keep])
-
-
-def _seeds_held(text: Column, seeds: np.ndarray) -> Column:
-    """The seeds each text holds, each once."""
-
-    def search(texts: pa.Array) -> pa.Array:
-        found = []
-        for low, high in slices(texts):
-            hashes, starts = _plain_words(texts[low:high])
-            runs = window_hashes(hashes, SEED_WORDS)
-            held, row = _held(runs, starts, seeds)
-            found += [np.unique(part) for part in np.split(runs[held].view(np.int64), np.searchsorted(row, np.arange(1, high - low)))]
-        return pa.array(found, pa.list_(pa.int64()))
-
-    return F.arrow_udf(search, "array<bigint>")(text.cast("string"))
-
-
 def _held(runs: np.ndarray, starts: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the runs of several texts are seeds, and in which text."""
     held = np.flatnonzero(_position(runs, seeds) >= 0)
@@ -141,29 +115,65 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int, int]:
     return best
 
 
+def _regions(runs: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray]:
+    """Items that share a run with a text, and about where each would begin, in steps of a quarter of its length."""
+    first, last = (np.searchsorted(items.seeds, runs, side) for side in ("left", "right"))
+    shared = np.flatnonzero(last > first)
+    found, width, ahead = [np.empty(0, np.int64)], len(runs) + 16, 8
+    for part in np.split(shared, np.flatnonzero(np.diff(np.cumsum(last[shared] - first[shared]) // LOOKUPS)) + 1):
+        count = last[part] - first[part]
+        seeds = np.arange(count.sum()) + np.repeat(first[part] - np.cumsum(count) + count, count)
+        owners = items.owners[seeds]
+        steps = (np.repeat(part, count) - items.places[seeds]) // _step(items.sizes[owners])
+        found.append(np.unique(owners * width + steps + ahead))
+    owners, steps = np.divmod(np.unique(np.concatenate(found)), width)
+    return owners, steps - ahead
+
+
+def _step(sizes: np.ndarray) -> np.ndarray:
+    return np.maximum(sizes // 4, 1)
+
+
+def _words_shared(hashes: np.ndarray, items: Items, owners: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """How many words of each item occur between two places of a text."""
+    known, codes = np.unique(hashes, return_inverse=True)
+    width = len(hashes) + 1
+    places = np.sort(codes * width + np.arange(len(hashes)))
+    sizes = items.sizes[owners]
+    shared = [np.empty(0, np.int64)]
+    for part in np.split(np.arange(len(owners)), np.flatnonzero(np.diff(np.cumsum(sizes) // LOOKUPS)) + 1):
+        if not len(part):
+            continue
+        code = _position(np.concatenate([items.words[owner] for owner in owners[part]]), known)
+        low, high = (code * width + np.repeat(np.clip(side[part], 0, len(hashes)), sizes[part]) for side in (lows, highs))
+        occurs = (code >= 0) & (np.searchsorted(places, low) < np.searchsorted(places, high))
+        shared.append(np.add.reduceat(occurs, np.cumsum(sizes[part]) - sizes[part], dtype=np.int64))
+    return np.concatenate(shared)
+
+
 def _matches_in(hashes: np.ndarray, items: Items) -> list[dict]:
     """The best alignment of each item that one text holds."""
-    runs = window_hashes(hashes, SEED_WORDS)
-    first = _position(runs, items.seeds)
-    regions: dict[int, set[int]] = {}
-    for at in np.flatnonzero(first >= 0):
-        k = first[at]
-        while k < len(items.seeds) and items.seeds[k] == runs[at]:
-            regions.setdefault(int(items.owners[k]), set()).add(int(at - items.places[k]))
-            k += 1
+    owners, steps = _regions(window_hashes(hashes, SEED_WORDS), items)
+    sizes = items.sizes[owners]
+    # At half a point each, a match that reaches the score has at most as many added words as the item has words.
+    lows = steps * _step(sizes) - sizes
+    highs = lows + _step(sizes) + 3 * sizes
+    # No alignment can score more than the item's words that occur here.
+    enough = _words_shared(hashes, items, owners, lows, highs) >= np.maximum(MIN_SCORE * sizes, np.minimum(MIN_MATCHES, sizes))
+    stretches: dict[int, list[list[int]]] = {}
+    for owner, low, high in zip(owners[enough].tolist(), np.maximum(lows[enough], 0).tolist(), highs[enough].tolist()):
+        own = stretches.setdefault(owner, [])
+        if own and low <= own[-1][1]:
+            own[-1][1] = high
+        else:
+            own.append([low, high])
     found = []
-    for owner, begins in regions.items():
-        item = items.words[owner]
-        slack, done, best = len(item) // 4 + 2, None, (0.0, 0, 0)
-        for begin in sorted(begins):
-            if done is not None and begin - done <= slack // 2:
-                continue  # the region just aligned covers this one
-            done, low = begin, max(0, begin - slack)
-            part = hashes[low : begin + len(item) + slack]
-            # No alignment can score more than the item's words that occur here.
-            if np.isin(item, part).sum() >= max(MIN_SCORE * len(item), best[0]):
-                score, start, end = align(item, part)
-                best = max(best, (score, low + start, low + end))
+    for owner, own in stretches.items():
+        item, best = items.words[owner], (0.0, 0, 0)
+        for low, high in own:
+            score, start, end = align(item, hashes[low:high])
+            if score > best[0]:
+                best = (score, low + start, low + end)
         if best[0] >= max(MIN_SCORE * len(item), min(MIN_MATCHES, len(item))):
             found.append({"item_id": items.ids[owner], "score": best[0] / len(item), "first_word": best[1], "last_word": best[2] - 1})
     return found
@@ -183,12 +193,6 @@ def matches(text: Column, items: Items) -> Column:
     return F.arrow_udf(search, "array<struct<item_id:bigint,score:double,first_word:bigint,last_word:bigint>>")(text.cast("string"))
 
 
-def _seeded(docs: DataFrame, text_col: str, benchmark: DataFrame, item_id_col: str, item_text_col: str) -> Iterator[Items]:
-    for items in _blocks(benchmark, item_id_col, item_text_col):
-        held = docs.select(F.explode(_seeds_held(docs[text_col], np.unique(items.seeds))).alias("seed"))
-        yield _rare_seeds(items, dict(map(tuple, held.groupBy("seed").count().collect())))
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """``doc_id``, ``item_id``, ``score``, ``first_word`` and ``last_word`` for every item a document holds.
 
@@ -200,7 +204,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     empty = source.select("doc_id", F.explode(F.lit(None).cast("array<struct<item_id:bigint,score:double,first_word:bigint,last_word:bigint>>")).alias("match")).select("doc_id", "match.*")
     found = None
-    for items in _seeded(source, "text", benchmark, item_id_col, item_text_col):
+    for items in _blocks(benchmark, item_id_col, item_text_col):
         part = source.select("doc_id", F.explode(matches(F.col("text"), items)).alias("match")).select("doc_id", "match.*")
         found = part if found is None else found.union(part)
     return empty if found is None else found
@@ -208,7 +212,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns."""
-    for items in _seeded(docs, text_col, benchmark, item_id_col, item_text_col):
+    for items in _blocks(benchmark, item_id_col, item_text_col):
         docs = docs.filter(F.size(matches(docs[text_col], items)) == 0)
     return docs
 
