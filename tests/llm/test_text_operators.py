@@ -202,7 +202,14 @@ def test_near_duplicates_equal_brute_force(docs):
     assert {k: r.fingerprint & (1 << 64) - 1 for k, r in found.items()} == prints
     assert found[5].component_id == 4 and found[2].component_id == 0
     kept = [r.doc_id for r in simhash.drop_near_duplicates(docs).collect()]
-    assert 5 not in kept and kept.count(4) == 2
+    assert 5 not in kept and kept.count(4) == 1
+
+
+def test_one_row_stays_of_each_group_whatever_its_ids(spark):
+    a, b, c = prose(20, 80), prose(21, 80), prose(22, 80)
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, b), (None, c), (None, c), (3, None), (None, None)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3))
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (2, b), (None, c), (3, None)])
 
 
 @pytest.mark.parametrize("crowded", [1, 64])

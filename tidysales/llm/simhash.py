@@ -94,6 +94,17 @@ def linked_fingerprints(prints: DataFrame, crowded: int = CROWDED) -> DataFrame:
     return pairs.union(stars).distinct()
 
 
+def _with_leads(marked: DataFrame) -> DataFrame:
+    """The rows of ``marked(own, print)`` with ``lead``, the smallest ``own`` that linked fingerprints reach."""
+    distinct = marked.groupBy("print").agg(F.min("own").alias("first")).checkpoint()
+    roots = connected_components(linked_fingerprints(distinct.select("print"))).withColumnRenamed("node", "print")
+    grouped = distinct.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
+    grouped = grouped.checkpoint()
+    smallest = grouped.groupBy("root").agg(F.min("first").alias("lead"))
+    classes = grouped.join(smallest, "root").select("print", "lead")
+    return marked.join(classes, "print")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (a long) and ``component_id`` for every row of ``docs``.
 
@@ -102,23 +113,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     link like any other. Repeated rows stay repeated, null ids are no candidates for
     ``component_id``, further columns are ignored, and an empty table gives no rows.
     """
-    marked = docs.select(F.col(id_col).alias("doc_id"), fingerprint(F.col(text_col), width).alias("print")).checkpoint()
-    distinct = marked.groupBy("print").agg(F.min("doc_id").alias("first")).checkpoint()
-    roots = connected_components(linked_fingerprints(distinct.select("print"))).withColumnRenamed("node", "print")
-    grouped = distinct.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
-    grouped = grouped.checkpoint()
-    smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    classes = grouped.join(smallest, "root").select("print", "component_id")
-    return marked.join(classes, "print").select("doc_id", F.col("print").alias("fingerprint"), "component_id")
+    marked = docs.select(F.col(id_col).alias("own"), fingerprint(F.col(text_col), width).alias("print")).checkpoint()
+    return _with_leads(marked).select(F.col("own").alias("doc_id"), F.col("print").alias("fingerprint"), F.col("lead").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that lead their group of near-duplicates, with all their columns.
+    """One row of each group of near-duplicates, with all its columns.
 
-    Rows that share an id are one document and stay or go together; rows without an id stay.
+    It is the row with the smallest id, rows without an id coming last. Among different
+    texts under that id a hash of the text decides, and of rows equal in both any one stays.
     """
-    copies = near_duplicates(docs, id_col, text_col).filter("doc_id <> component_id").select(F.col("doc_id").alias(id_col))
-    return docs.join(copies.distinct(), id_col, "left_anti").select(docs.columns)
+    text_hash = F.xxhash64(F.col(text_col).cast("string"))
+    own = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("own_id"), text_hash.alias("own_hash"))
+    ranked = _with_leads(docs.select(own.alias("own"), fingerprint(F.col(text_col)).alias("print")).checkpoint())
+    counted = ranked.groupBy("own", (F.col("own") != F.col("lead")).alias("copy")).agg(F.count("*").alias("times"))
+    listed = counted.filter("copy or times > 1").select("own.own_id", "own.own_hash", "copy").checkpoint()
+    same = lambda other: docs[id_col].eqNullSafe(other["own_id"]) & (F.xxhash64(docs[text_col].cast("string")) == other["own_hash"])
+    single = docs.join(listed, same(listed), "left_anti")
+    repeated = listed.filter("not copy")
+    if repeated.isEmpty():
+        return single
+    rows = docs.join(repeated, same(repeated), "left_semi").groupBy(F.col(id_col), text_hash).agg(F.first(F.struct(*docs.columns)).alias("one_row"))
+    return single.union(rows.select("one_row.*"))
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
