@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tidysales.llm.decontamination import drop_leaks
-from tidysales.llm.packing import VOCABULARY, pack
+from tidysales.llm.packing import VOCABULARY, pack, write_buckets
 from tidysales.llm.personal_data import mask_personal_data
 from tidysales.llm.quality_rules import keep_good
 from tidysales.llm.simhash import drop_near_duplicates
@@ -53,9 +53,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply every stage to ``documents`` in ``folder``; results are stored in the checkpoint folder."""
+    """Apply every stage to ``documents`` in ``folder``; results are stored in the checkpoint folder, sequences by length."""
     docs, target = spark.read.parquet(f"{folder}/documents.parquet"), fresh_path(spark, "corpus")
-    for number, (_, stage) in enumerate(STAGES):
+    for number, (_, stage) in enumerate(STAGES[:-1]):
         stage(spark, docs, folder).write.parquet(f"{target}/{number}")
         docs = spark.read.parquet(f"{target}/{number}")
-    return docs
+    return write_buckets(STAGES[-1][1](spark, docs, folder), f"{target}/{len(STAGES) - 1}")

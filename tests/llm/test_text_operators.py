@@ -121,6 +121,14 @@ def test_packing_keeps_every_token_once(docs):
         assert all(zlib.crc32(ids[start : start + length].tobytes()) == crc for start, length, crc, _ in own)
 
 
+def test_sequences_are_stored_by_length(spark, docs):
+    sequences, target = packing.pack(docs, VOCABULARY), fresh_path(spark, "sequences")
+    stored = packing.write_buckets(sequences, target)
+    assert stored.dtypes == sequences.dtypes
+    assert Counter(map(tuple, stored.drop("sequence_id").collect())) == Counter(map(tuple, sequences.drop("sequence_id").collect()))
+    assert {r.length for r in spark.read.parquet(f"{target}/length=4").selectExpr("octet_length(ids) / 4 AS length").collect()} == {4}
+
+
 def plain_measures(text):
     text = text or ""
     words = WORD.findall(text)
@@ -300,6 +308,7 @@ def test_token_totals_count_a_batch_once(spark):
 def test_pipeline_runs_over_odd_documents(spark):
     sequences = corpus_pipeline.run(spark, table_dir("odd"))
     assert sequences.count() > 0
+    assert all("/length=" in file for file in sequences.inputFiles())
     docs = spark.read.parquet(table_dir("odd") + "/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, table_dir("odd")).columns == docs.columns

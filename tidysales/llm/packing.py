@@ -76,9 +76,10 @@ def pack(
     return source.mapInArrow(cut, schema).withColumn("sequence_id", F.monotonically_increasing_id())
 
 
-def write_buckets(sequences: DataFrame, path: str) -> None:
-    """Store sequences in one folder per length, from which batches of equal length are read."""
+def write_buckets(sequences: DataFrame, path: str) -> DataFrame:
+    """Store sequences in one folder per length, from which batches of equal length are read; returns them as stored."""
     sequences.write.partitionBy("length").parquet(path)
+    return sequences.sparkSession.read.schema(sequences.schema).parquet(path).select(sequences.columns)
 
 
 def placement() -> list[Column]:
