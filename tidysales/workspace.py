@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,3 +36,15 @@ def job_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the shared folder for one run of a job."""
     return job_path(spark, *parts, uuid.uuid4().hex)
+
+
+def stored(rows: DataFrame, name: str = "steps") -> DataFrame:
+    """``rows`` written to a new folder under the shared one and read back.
+
+    Loops need this instead of ``checkpoint()``, which keeps the size that Spark expected:
+    estimates of joins multiply round after round, until the driver runs out of memory on
+    the number alone. A stored table has its true size.
+    """
+    path = fresh_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
