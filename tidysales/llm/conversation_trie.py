@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidysales.llm.ordering import numbered
+from tidysales.workspace import stored
 
 BATCHES = 2
 #: Turns that are combined in one run before the results of runs are combined.
@@ -189,12 +190,12 @@ def _totals(nodes: DataFrame) -> DataFrame:
     """
     values = ["convs", "conv_id", "leaves", "through", "within"]
     summed = [F.sum("convs").alias("d_convs"), F.min("conv_id").alias("d_conv_id"), F.sum("leaves").alias("d_leaves"), F.sum("through").alias("d_through"), F.sum("within").alias("d_within")]
-    reach = nodes.select("node", F.when(F.col("above.depth") > 0, F.col("above")).alias("far"), *values).checkpoint()
+    reach = stored(nodes.select("node", F.when(F.col("above.depth") > 0, F.col("above")).alias("far"), *values))
     while not reach.filter("far is not null").isEmpty():
         below = reach.filter("far is not null").groupBy(F.col("far").alias("node")).agg(*summed)
         further = reach.select(F.col("node").alias("far"), F.col("far").alias("next"))
         plus = lambda c: F.least(c, f"d_{c}") if c == "conv_id" else F.col(c) + F.coalesce(f"d_{c}", F.lit(0))
-        reach = reach.join(further, "far", "left").join(below, "node", "left").select("node", F.col("next").alias("far"), *(plus(c).alias(c) for c in values)).checkpoint()
+        reach = stored(reach.join(further, "far", "left").join(below, "node", "left").select("node", F.col("next").alias("far"), *(plus(c).alias(c) for c in values)))
     return reach.drop("far")
 
 
@@ -256,8 +257,8 @@ def openings(turns: DataFrame, batches: int = BATCHES) -> DataFrame:
     expanded = expanded.withColumn("ends_sha256", F.coalesce("ends_sha256", F.lit(_EMPTY)))
     if not count:
         return expanded
-    stored, leaves = nodes.agg(F.sum("within"), F.sum("leaves")).first()
+    kept, leaves = nodes.agg(F.sum("within"), F.sum("leaves")).first()
     ended_at_once = ended.filter("node.depth = 0").select("ends_sha256").first()
     ways_on = ways.filter("node.depth = 0").select("n_children").first()
-    root = (smallest, 0, None, count, ways_on[0] if ways_on else 0, leaves or 1, through - (stored or 0), ended_at_once[0] if ended_at_once else _EMPTY)
+    root = (smallest, 0, None, count, ways_on[0] if ways_on else 0, leaves or 1, through - (kept or 0), ended_at_once[0] if ended_at_once else _EMPTY)
     return expanded.union(turns.sparkSession.createDataFrame([root], expanded.schema))
