@@ -45,10 +45,45 @@ def test_every_line_is_classified(spark, text, status, item):
 
 def test_deliveries_add_up_and_repeat_without_effect(spark):
     target = fresh_path(spark, "deliveries")
-    for name, text in (("a", line("x")), ("b", line("y")), ("b", line("y")), ("b", "bad"), ("a", line("x"))):
+
+    def deliver(name, text):
         feed.write_ingested(feed.classify_lines(spark.createDataFrame([(name, 2, NOW, text)], FEED_LINES)), target, name)
-    assert sorted(r["item"] for r in feed.read_accepted(spark, target).collect()) == ["x", "y"]
-    assert feed.read_quarantine(spark, target).count() == 1
+        return sorted(r["item"] for r in feed.read_accepted(spark, target).collect()), feed.read_quarantine(spark, target).count()
+
+    assert deliver("a", line("x")) == (["x"], 0)
+    assert deliver("b", "bad") == (["x"], 1)
+    # A corrected delivery clears its own quarantine, a broken one its own accepted rows.
+    assert deliver("b", line("y")) == (["x", "y"], 0)
+    assert deliver("b", line("y")) == (["x", "y"], 0)
+    assert deliver("b", "bad") == (["x"], 1)
+    assert [r["item"] for r in feed.read_accepted(spark, target, "a").collect()] == ["x"]
+    assert feed.read_accepted(spark, target, "b").count() == 0
+
+
+def test_merged_deliveries_stay(spark, tmp_path):
+    def deliver(name, item, received_at):
+        folder = str(tmp_path / name)
+        rows = [(f"{name}.csv", 2, received_at, line(item).replace("TXN_1", f"TXN_{item}", 1))]
+        spark.createDataFrame(rows, FEED_LINES).write.parquet(f"{folder}/txn_feed_lines.parquet")
+        spark.createDataFrame([], SHOP_TXNS).write.parquet(f"{folder}/shop_txns.parquet")
+        return folder
+
+    target = fresh_path(spark, "merged_deliveries")
+    first, second = deliver("first", "x", NOW), deliver("second", "y", NOW)
+    merge = lambda folder, name: sorted(map(tuple, merging.run_upsert_feed_into_sales(spark, folder, target, name).collect()))
+    merge(first, "first")
+    both = merge(second, "second")
+    assert [row[3] for row in both] == ["x", "y"]
+    assert merge(first, "first") == both
+    assert sorted(map(tuple, merging.read_merged(spark, target).collect())) == both
+
+
+def test_streams_without_accepted_rows_are_empty(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    spark.createDataFrame([("f.csv", 2, NOW, "bad")], FEED_LINES).write.parquet(landing)
+    jobs.start_feed_ingest(spark, landing, f"{out}/accepted", f"{out}/rejected", f"{out}/progress").awaitTermination()
+    assert jobs.read_feed_ingest(spark, f"{out}/accepted").collect() == []
+    assert jobs.read_arrival_quality(spark, f"{out}/never").collect() == []
 
 
 def test_two_folders_keep_their_results(spark):

@@ -6,11 +6,12 @@ import csv
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tidysales.operators.dedupe import drop_duplicate_keys
 from tidysales.plans.merging import dedupe_sales
-from tidysales.sources import read_sales_csv, scan_sales, write_and_reload
+from tidysales.sources import read_sales_csv, read_table, scan_sales, write_and_reload, write_table
 from tidysales.sources.schemas import RAW_COLUMNS
 from tidysales.sources.tables import CSV_HEADER_NAMES, table_path
 
@@ -56,6 +57,19 @@ def test_parquet_round_trip(spark, dataset, tmp_path):
     assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in raw.collect()])
 
 
+def test_a_failed_write_leaves_the_table(spark, tmp_path):
+    path = str(tmp_path / "table")
+    assert read_table(spark, path) is None
+    write_table(spark.range(3), path)
+    broken = spark.range(0, 100, 1, 4).select(F.when(F.col("id") == 99, F.raise_error(F.lit("stop")).cast("long")).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        write_table(broken, path)
+    assert sorted(r.id for r in read_table(spark, path).collect()) == [0, 1, 2]
+    # A table may be replaced by what is computed from it.
+    write_table(read_table(spark, path).withColumn("id", F.col("id") + 10), path)
+    assert sorted(r.id for r in read_table(spark, path).collect()) == [10, 11, 12]
+
+
 def test_drop_duplicate_keys_keeps_null_keys(spark):
     df = spark.createDataFrame(
         [("a", 2), ("a", 1), (None, 5), (None, 5), ("b", 3)], "k string, v int"

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from tidysales.operators.merge import (
 from tidysales.plans.cleaning import CLEAN_SALES_SQL, clean_sales
 from tidysales.sources import feed
 from tidysales.sources.schemas import RAW_COLUMNS
-from tidysales.sources.sinks import write_and_reload
+from tidysales.sources.sinks import read_table, write_and_reload, write_table
 from tidysales.sources.tables import feed_lines_in, shop_txns_in
 from tidysales.workspace import fresh_path
 
@@ -194,17 +192,26 @@ def run_repeated_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_feed_files(feed_lines_in(spark, folder))
 
 
-def run_upsert_feed_into_sales(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Merge the accepted feed into the current ``shop_txns`` by id and write the result.
+def run_upsert_feed_into_sales(spark: SparkSession, folder: str, target: str | None = None, delivery: str = "all") -> DataFrame:
+    """Merge the accepted feed into the table at ``target`` by id and return the table.
 
-    The feed is parsed once: rejected lines go to the quarantine beside the accepted
-    rows and are never merged. Every run writes a new version of the table and leaves
-    earlier ones as they are, so a failed run loses nothing.
+    The first merge starts from ``shop_txns``, later ones from the table's current version,
+    so deliveries add up. Merging one again changes nothing, whatever came in between:
+    each row keeps the file and line that it came from, which decide ties. Rejected lines
+    go to the quarantine beside the accepted rows and are never merged. The new version
+    becomes current only when it is complete (:func:`read_merged`).
     """
     base = target or fresh_path(spark, "upserted_sales")
-    feed.write_ingested(feed.classify_lines(feed_lines_in(spark, folder)), f"{base}/feed")
-    merged = upsert_feed(shop_txns_in(spark, folder), feed.read_accepted(spark, f"{base}/feed"))
-    return write_and_reload(spark, merged, f"{base}/table/{uuid.uuid4().hex}")
+    feed.write_ingested(feed.classify_lines(feed_lines_in(spark, folder)), f"{base}/feed", delivery)
+    arrived = as_feed_candidates(feed.read_accepted(spark, f"{base}/feed", delivery), RAW_COLUMNS)
+    current = read_table(spark, f"{base}/table") or as_table_candidates(shop_txns_in(spark, folder), RAW_COLUMNS)
+    write_table(merge_latest(current.unionByName(arrived), RAW_COLUMNS, KEY, VERSION), f"{base}/table")
+    return read_merged(spark, base)
+
+
+def read_merged(spark: SparkSession, target: str) -> DataFrame:
+    """The current version of the table that feeds were merged into."""
+    return read_table(spark, f"{target}/table").select(*RAW_COLUMNS)
 
 
 def run_upsert_change_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tidysales.sources.schemas import (
     RAW_COLUMNS,
     SHOP_TXNS,
 )
-from tidysales.sources.sinks import write_and_reload, write_partitioned, write_table
+from tidysales.sources.sinks import read_table, write_and_reload, write_partitioned, write_table
 from tidysales.sources.tables import (
     catalog_in,
     feed_lines_in,
@@ -40,6 +40,7 @@ __all__ = [
     "read_feed_lines",
     "read_sales_csv",
     "read_shop_txns",
+    "read_table",
     "scan_sales",
     "shop_txns_in",
     "table_path",

@@ -160,7 +160,7 @@ def file_summary(classified: DataFrame) -> DataFrame:
 def write_ingested(classified: DataFrame, target: str, delivery: str = "all") -> None:
     """Add accepted rows and rejected lines to ``target`` in one pass, partitioned by delivery and ``status``.
 
-    Ingesting the same delivery again replaces its own rows; other deliveries stay.
+    Ingesting the same delivery again replaces all of its rows; other deliveries stay.
 
     Accepted rows keep their typed columns and rejected lines their text and reason;
     the other columns are left NULL. Skipped lines are not stored.
@@ -175,12 +175,14 @@ def write_ingested(classified: DataFrame, target: str, delivery: str = "all") ->
         "status",
         F.lit(delivery).alias("delivery"),
     )
-    kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery", "status").parquet(target)
+    # A row without a file stands in each part, so that a part that has no rows any more is replaced, too.
+    marks = kept.sparkSession.range(1).select(F.explode(F.array(F.lit("accepted"), F.lit("rejected"))).alias("status"), F.lit(delivery).alias("delivery"))
+    kept.unionByName(marks, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery", "status").parquet(target)
 
 
-def read_accepted(spark, target: str) -> DataFrame:
-    """Accepted rows written by :func:`write_ingested` (empty when no line was accepted)."""
-    return _read_ingested(spark, target, "accepted", FEED_ROWS)
+def read_accepted(spark, target: str, delivery: str | None = None) -> DataFrame:
+    """Accepted rows written by :func:`write_ingested`, of one delivery or of all (empty when no line was accepted)."""
+    return _read_ingested(spark, target, "accepted", FEED_ROWS, delivery)
 
 
 QUARANTINE = StructType(
@@ -198,10 +200,11 @@ def read_quarantine(spark, target: str) -> DataFrame:
     return _read_ingested(spark, target, "rejected", QUARANTINE)
 
 
-def _read_ingested(spark, target: str, status: str, schema: StructType) -> DataFrame:
-    """Stored rows of one status over all deliveries."""
+def _read_ingested(spark, target: str, status: str, schema: StructType, delivery: str | None = None) -> DataFrame:
+    """Stored rows of one status."""
     stored = StructType([*schema.fields, StructField("delivery", StringType()), StructField("status", StringType())])
     rows = read_if_exists(spark, target, stored)
     if rows is None:
         return spark.createDataFrame([], schema)
-    return rows.where(F.col("status") == status).select(schema.names)
+    wanted = F.col("status") == status if delivery is None else (F.col("status") == status) & (F.col("delivery") == delivery)
+    return rows.where(wanted & F.col("file_name").isNotNull()).select(schema.names)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidysales.sources.schemas import CATALOG_ITEMS, CLEAN_SALES, FEED_LINES, RAW_COLUMNS, SHOP_TXNS
+from tidysales.sources.sinks import read_table
 
 # Column names of an exported sales CSV file, in field order.
 CSV_HEADER_NAMES = [
@@ -29,6 +30,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The current version of a table that this library wrote, or else plain Parquet files."""
+    return read_table(spark, path, schema) or spark.read.schema(schema).parquet(path)
+
+
 def read_shop_txns(spark: SparkSession, path: str) -> DataFrame:
     """The raw transaction table (12 columns)."""
     return spark.read.schema(SHOP_TXNS).parquet(path)
@@ -45,8 +51,8 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_clean(spark: SparkSession, path: str) -> DataFrame:
-    """A clean table written by the cleaning job."""
-    return spark.read.schema(CLEAN_SALES).parquet(path)
+    """A clean table written by the cleaning job: its current version."""
+    return _stored(spark, path, CLEAN_SALES)
 
 
 def shop_txns_in(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +72,7 @@ def catalog_in(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_sales(spark: SparkSession, source: str) -> DataFrame:
     """The raw transaction table from a catalog table name or a Parquet path, typed as declared."""
-    df = spark.read.schema(SHOP_TXNS).parquet(source) if "/" in source else spark.table(source)
+    df = _stored(spark, source, SHOP_TXNS) if "/" in source else spark.table(source)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in SHOP_TXNS.fields])
 
 
