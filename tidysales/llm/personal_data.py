@@ -75,7 +75,7 @@ class Kind(NamedTuple):
 KINDS = (
     Kind("email", _emails, lambda s: True, 0.7, "mail|contact|contacto|courriel|correo|kontakt"),
     # A match that starts inside a run of digits would fail where the whole run fails.
-    Kind("ip", _matches(r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}"), lambda s: all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in s.split(".")), 0.6, "ip|address|host|server|login|adresse|servidor"),
+    Kind("ip", _matches(r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}"), lambda s: all(len(p := part.lstrip("0")) < 4 and int(p or 0) < 256 for part in s.split(".")), 0.6, "ip|address|host|server|login|adresse|servidor"),
     Kind("card", _matches(r"[0-9](?:[ -]?[0-9]){13,}"), lambda s: len(d := _digits(s)) <= 19 and luhn(d), 0.6, "card|visa|mastercard|credit|carte|tarjeta|karte"),
     Kind("phone", _matches(r"\+[0-9][ ().0-9-]+[0-9]"), lambda s: 10 <= len(_digits(s)) <= 15, 0.6, "phone|tel|call|mobile|fax|téléphone|teléfono|telefon"),
     Kind("iban", _matches(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"), lambda s: 15 <= len(c := s.replace(" ", "")) <= 34 and mod_97(c), 0.6, "iban|account|bank|compte|cuenta|konto"),
