@@ -3,16 +3,20 @@ first-time against returning buyers per month."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidysales.functions.calendar import sale_date
 from tidysales.functions.numeric import safe_ratio
 from tidysales.plans.cleaning import clean_from, over_clean
 from tidysales.plans.reports import REV
+from tidysales.sources.tables import shop_txns_in
 
 # Relative accuracy of the quantile summaries behind the scores.
 SCORE_ACCURACY = 10_000
 SCORE_LEVELS = 5
+# A customer who bought nothing for so long is taken to have left.
+LAPSED_AFTER_DAYS = 180
 
 
 def customer_activity(clean: DataFrame) -> DataFrame:
@@ -143,6 +147,23 @@ GROUP BY year, month_num ORDER BY year, month_num
 """)
 
 
+def customer_retention_curve(raw: DataFrame, lapsed_after: int = LAPSED_AFTER_DAYS) -> DataFrame:
+    """Kaplan-Meier estimate of the share of customers who still buy so many ``days`` after their first purchase.
+
+    A customer has lapsed if their last sale is more than ``lapsed_after`` days before the
+    table's last one; the others are only known to have stayed so far. The customers are
+    counted per length of stay first, so what is ordered grows with the calendar only.
+    """
+    sold = sale_date(F.col("transaction_date"))
+    stays = raw.dropna(subset=["customer_id"]).groupBy("customer_id").agg(F.min(sold).alias("first"), F.max(sold).alias("last")).checkpoint()
+    latest = F.lit(stays.agg(F.max("last")).first()[0]).cast("date")
+    lapsed = F.count_if(F.datediff(latest, "last") > lapsed_after).alias("lapsed")
+    lengths = stays.groupBy(F.datediff("last", "first").alias("days")).agg(F.count("*").alias("customers"), lapsed)
+    at_risk = lengths.withColumn("at_risk", F.sum("customers").over(Window.orderBy(F.desc("days"))))
+    retained = F.product(1 - F.col("lapsed") / F.col("at_risk")).over(Window.orderBy("days"))
+    return at_risk.select("days", "at_risk", "lapsed", retained.alias("retained"))
+
+
 def run_customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     return customer_rfm(clean_from(spark, folder))
 
@@ -153,3 +174,20 @@ def run_new_vs_returning_customers(spark: SparkSession, folder: str) -> DataFram
 
 def run_customer_category_loyalty(spark: SparkSession, folder: str) -> DataFrame:
     return customer_category_loyalty(clean_from(spark, folder))
+
+
+def run_customer_retention_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_retention_curve(shop_txns_in(spark, folder))
+
+
+CUSTOMER_RETENTION_CURVE_SQL = f"""
+WITH stays AS (
+  SELECT MIN(CAST(transaction_date AS DATE)) AS f, MAX(CAST(transaction_date AS DATE)) AS l
+  FROM shop_txns WHERE customer_id IS NOT NULL GROUP BY customer_id),
+lengths AS (
+  SELECT CAST(l - f AS INTEGER) AS days, COUNT(*) AS n,
+         COUNT(*) FILTER (WHERE (SELECT MAX(l) FROM stays) - l > {LAPSED_AFTER_DAYS}) AS lapsed
+  FROM stays GROUP BY 1),
+risk AS (SELECT days, CAST(SUM(n) OVER (ORDER BY days DESC) AS BIGINT) AS at_risk, lapsed FROM lengths)
+SELECT days, at_risk, lapsed, product(1 - lapsed / at_risk) OVER (ORDER BY days) AS retained FROM risk
+"""
