@@ -1,8 +1,10 @@
 """Find passages of evaluation benchmarks in training texts, edited copies included.
 
-A text that shares a run of three words with an item is aligned with it around that run
-(Smith-Waterman), which tolerates changed, added and missing words. Every run of an item
-counts, as an edited copy may keep any of them. Stretches with too few of an item's words
+A text that shares a seed with an item is aligned with it around that place
+(Smith-Waterman), which tolerates changed, added and missing words. A seed is three words
+in a row, or two, a gap of one word, and a third. A copy with changed words that reaches
+the score keeps two of three words, so somewhere four of five, and with them a seed. Every
+seed of an item counts, as an edited copy may keep any of them. Stretches with too few of an item's words
 to reach the score are passed over. Benchmarks are taken in blocks of bounded size.
 """
 
@@ -17,21 +19,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidysales.llm.words import slices, split_words, window_hashes, word_hashes
+from tidysales.llm.words import scramble, slices, split_words, word_hashes
 
-SEED_WORDS = 3
+#: The words that make a seed, counted from its first.
+SEEDS = ((0, 1, 2), (0, 1, 3))
 MIN_SCORE = 0.5
 MIN_MATCHES = 8
 BLOCK_BYTES = 8 << 20
 #: Words looked up at a time.
 LOOKUPS = 1 << 20
-_MATCH = pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("first_word", pa.int64()), ("last_word", pa.int64())])
+_MATCH = pa.struct([("item_id", pa.string()), ("score", pa.float64()), ("first_word", pa.int64()), ("last_word", pa.int64())])
 
 
 class Items(NamedTuple):
     """Benchmark items as hashed words, and which item and place each seed stands for."""
 
-    ids: list[int | None]
+    ids: list[str | None]
     words: list[np.ndarray]
     sizes: np.ndarray
     seeds: np.ndarray
@@ -49,10 +52,26 @@ def _plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[words.codes][filled], before[words.starts]
 
 
+def _seeds(words: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+    """A hash of the words that a seed of this shape takes, for every place where it fits."""
+    count = max(len(words) - shape[-1], 0)
+    total = np.full(count, shape[-1], np.uint64)
+    for k in shape:
+        total *= np.uint64(0x9E3779B97F4A7C15)
+        total += words[k : k + count]
+    return scramble(total)
+
+
+def _all_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Seeds of all shapes and their places."""
+    found = [_seeds(words, shape) for shape in SEEDS]
+    return np.concatenate(found), np.concatenate([np.arange(len(f)) for f in found])
+
+
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[Items]:
-    """The benchmark in blocks of about ``BLOCK_BYTES`` of text, every run of words a seed."""
+    """The benchmark in blocks of about ``BLOCK_BYTES`` of text, with every seed."""
     ids, texts, size = [], [], 0
-    for item, text in benchmark.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).dropna(subset=[text_col]).toLocalIterator():
+    for item, text in benchmark.select(F.col(id_col).cast("string"), F.col(text_col).cast("string")).dropna(subset=[text_col]).toLocalIterator():
         ids.append(item)
         texts.append(text)
         size += len(text.encode())
@@ -66,10 +85,9 @@ def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[Items]
 def _items(ids: list, texts: list[str]) -> Items:
     hashes, starts = _plain_words(pa.array(texts, pa.string()))
     words = [hashes[a:b] for a, b in zip(starts, starts[1:])]
-    runs = [window_hashes(w, SEED_WORDS) for w in words]
-    owners = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
-    places = np.concatenate([np.arange(len(r)) for r in runs]) if runs else np.empty(0, np.int64)
-    return _sorted(Items(ids, words, np.diff(starts), np.concatenate(runs), owners, places))
+    seeds, places = zip(*map(_all_seeds, words))
+    owners = np.repeat(np.arange(len(words)), [len(own) for own in seeds])
+    return _sorted(Items(ids, words, np.diff(starts), np.concatenate(seeds), owners, np.concatenate(places)))
 
 
 def _sorted(items: Items) -> Items:
@@ -77,12 +95,14 @@ def _sorted(items: Items) -> Items:
     return items._replace(seeds=items.seeds[order], owners=items.owners[order], places=items.places[order])
 
 
-def _held(runs: np.ndarray, starts: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the runs of several texts are seeds, and in which text."""
-    held = np.flatnonzero(_position(runs, seeds) >= 0)
-    row = np.searchsorted(starts, held, side="right") - 1
-    inside = held + SEED_WORDS <= starts[row + 1]
-    return held[inside], row[inside]
+def _holders(hashes: np.ndarray, starts: np.ndarray, seeds: np.ndarray) -> set[int]:
+    """Which of several texts hold a seed."""
+    rows = set()
+    for shape in SEEDS:
+        held = np.flatnonzero(_position(_seeds(hashes, shape), seeds) >= 0)
+        row = np.searchsorted(starts, held, side="right") - 1
+        rows.update(row[held + shape[-1] < starts[row + 1]].tolist())
+    return rows
 
 
 def _position(values: np.ndarray, among: np.ndarray) -> np.ndarray:
@@ -115,16 +135,17 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int, int]:
     return best
 
 
-def _regions(runs: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray]:
-    """Items that share a run with a text, and about where each would begin, in steps of a quarter of its length."""
-    first, last = (np.searchsorted(items.seeds, runs, side) for side in ("left", "right"))
+def _regions(words: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray]:
+    """Items that share a seed with a text, and about where each would begin, in steps of a quarter of its length."""
+    own, places = _all_seeds(words)
+    first, last = (np.searchsorted(items.seeds, own, side) for side in ("left", "right"))
     shared = np.flatnonzero(last > first)
-    found, width, ahead = [np.empty(0, np.int64)], len(runs) + 16, 8
+    found, width, ahead = [np.empty(0, np.int64)], len(words) + 16, 8
     for part in np.split(shared, np.flatnonzero(np.diff(np.cumsum(last[shared] - first[shared]) // LOOKUPS)) + 1):
         count = last[part] - first[part]
         seeds = np.arange(count.sum()) + np.repeat(first[part] - np.cumsum(count) + count, count)
         owners = items.owners[seeds]
-        steps = (np.repeat(part, count) - items.places[seeds]) // _step(items.sizes[owners])
+        steps = (np.repeat(places[part], count) - items.places[seeds]) // _step(items.sizes[owners])
         found.append(np.unique(owners * width + steps + ahead))
     owners, steps = np.divmod(np.unique(np.concatenate(found)), width)
     return owners, steps - ahead
@@ -153,7 +174,7 @@ def _words_shared(hashes: np.ndarray, items: Items, owners: np.ndarray, lows: np
 
 def _matches_in(hashes: np.ndarray, items: Items) -> list[dict]:
     """The best alignment of each item that one text holds."""
-    owners, steps = _regions(window_hashes(hashes, SEED_WORDS), items)
+    owners, steps = _regions(hashes, items)
     sizes = items.sizes[owners]
     # At half a point each, a match that reaches the score has at most as many added words as the item has words.
     lows = steps * _step(sizes) - sizes
@@ -186,32 +207,38 @@ def matches(text: Column, items: Items) -> Column:
         found = []
         for low, high in slices(texts):
             hashes, starts = _plain_words(texts[low:high])
-            held = set(_held(window_hashes(hashes, SEED_WORDS), starts, items.seeds)[1].tolist())
+            held = _holders(hashes, starts, items.seeds)
             found += [_matches_in(hashes[starts[row] : starts[row + 1]], items) if row in held else [] for row in range(high - low)]
         return pa.array(found, pa.list_(_MATCH))
 
-    return F.arrow_udf(search, "array<struct<item_id:bigint,score:double,first_word:bigint,last_word:bigint>>")(text.cast("string"))
+    return F.arrow_udf(search, "array<struct<item_id:string,score:double,first_word:bigint,last_word:bigint>>")(text.cast("string"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """``doc_id``, ``item_id``, ``score``, ``first_word`` and ``last_word`` for every item a document holds.
 
     Words are compared without case and punctuation and counted from 0. Null and empty
-    texts hold nothing, null items and those of fewer than three words are not looked
-    for, repeated rows are reported each, null ids are kept, further columns are ignored,
+    texts hold nothing, texts of any length are searched whole, null items and those of
+    fewer than three words are not looked for, item ids keep their type, repeated rows are reported each, null ids are kept, further columns are ignored,
     and empty tables give no rows.
     """
+    own_id = F.col("match.item_id").cast(benchmark.schema[item_id_col].dataType).alias("item_id")
+    columns = ["doc_id", own_id, "match.score", "match.first_word", "match.last_word"]
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    empty = source.select("doc_id", F.explode(F.lit(None).cast("array<struct<item_id:bigint,score:double,first_word:bigint,last_word:bigint>>")).alias("match")).select("doc_id", "match.*")
+    empty = source.select("doc_id", F.explode(F.lit(None).cast("array<struct<item_id:string,score:double,first_word:bigint,last_word:bigint>>")).alias("match")).select(*columns)
     found = None
     for items in _blocks(benchmark, item_id_col, item_text_col):
-        part = source.select("doc_id", F.explode(matches(F.col("text"), items)).alias("match")).select("doc_id", "match.*")
+        part = source.select("doc_id", F.explode(matches(F.col("text"), items)).alias("match")).select(*columns)
         found = part if found is None else found.union(part)
     return empty if found is None else found
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, with all their columns."""
+    """The rows of ``docs`` that hold no benchmark item, with all their columns.
+
+    Rows with null or empty texts stay, equal rows stay or go together, and texts and
+    items are read as in :func:`find_leaks`. Without items, all rows stay.
+    """
     for items in _blocks(benchmark, item_id_col, item_text_col):
         docs = docs.filter(F.size(matches(docs[text_col], items)) == 0)
     return docs
