@@ -17,6 +17,8 @@ SCORE_ACCURACY = 10_000
 SCORE_LEVELS = 5
 # A customer who bought nothing for so long is taken to have left.
 LAPSED_AFTER_DAYS = 180
+# A longer break between two purchases starts a new spell of buying.
+MAX_GAP_DAYS = 14
 
 
 def customer_activity(clean: DataFrame) -> DataFrame:
@@ -164,6 +166,26 @@ def customer_retention_curve(raw: DataFrame, lapsed_after: int = LAPSED_AFTER_DA
     return at_risk.select("days", "at_risk", "lapsed", retained.alias("retained"))
 
 
+def buying_spells(sales: DataFrame, max_gap: int = MAX_GAP_DAYS) -> DataFrame:
+    """Each customer's spells of regular buying: sale dates at most ``max_gap`` days apart belong together.
+
+    Sales are summed per customer and day first, so even the busiest customer has no more
+    rows to put in order than there are days.
+    """
+    by_day = sales.dropna(subset=["customer_id"]).groupBy("customer_id", sale_date(F.col("transaction_date")).alias("day"))
+    days = by_day.agg(F.count("*").alias("rows"), F.sum("total_spent").alias("spent"))
+    own = Window.partitionBy("customer_id").orderBy("day")
+    begins = F.coalesce(F.datediff("day", F.lag("day").over(own)) > max_gap, F.lit(True)).cast("int")
+    spells = days.withColumn("begins", begins).withColumn("spell", F.sum("begins").over(own)).groupBy("customer_id", "spell")
+    return spells.agg(
+        F.min("day").alias("first_date"),
+        F.max("day").alias("last_date"),
+        F.count("*").alias("purchase_days"),
+        F.sum("rows").alias("transactions"),
+        F.sum("spent").alias("recorded_revenue"),
+    ).drop("spell")
+
+
 def run_customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     return customer_rfm(clean_from(spark, folder))
 
@@ -191,3 +213,13 @@ lengths AS (
 risk AS (SELECT days, CAST(SUM(n) OVER (ORDER BY days DESC) AS BIGINT) AS at_risk, lapsed FROM lengths)
 SELECT days, at_risk, lapsed, product(1 - lapsed / at_risk) OVER (ORDER BY days) AS retained FROM risk
 """
+
+# Over a view or subquery named ``sales``.
+BUYING_SPELLS_SQL = f"""
+SELECT customer_id, MIN(day) AS first_date, MAX(day) AS last_date, COUNT(DISTINCT day) AS purchase_days,
+       COUNT(*) AS transactions, SUM(total_spent) AS recorded_revenue
+FROM (SELECT *, SUM(begins) OVER (PARTITION BY customer_id ORDER BY day RANGE UNBOUNDED PRECEDING) AS spell
+      FROM (SELECT *, CASE WHEN day - LAG(day) OVER (PARTITION BY customer_id ORDER BY day) <= {MAX_GAP_DAYS} THEN 0 ELSE 1 END AS begins
+            FROM (SELECT customer_id, total_spent, CAST(transaction_date AS DATE) AS day FROM sales WHERE customer_id IS NOT NULL)))
+GROUP BY customer_id, spell
+"""
