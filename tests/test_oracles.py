@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
-from tidysales.plans import audits, baskets, cleaning, customers, merging, price_history, profiles, publishing, reports, standardizing
+from tidysales.plans import audits, baskets, cleaning, customers, merging, price_history, profiles, publishing, reports, sequences, standardizing
 
 CASES = {
     "clean_sales": (cleaning.run_clean_sales, cleaning.CLEAN_SALES_OUTPUT_SQL),
@@ -25,6 +25,7 @@ CASES = {
     "customer_retention_curve": (customers.run_customer_retention_curve, customers.CUSTOMER_RETENTION_CURVE_SQL),
     "price_in_force_at_sale": (price_history.run_price_in_force_at_sale, price_history.PRICE_IN_FORCE_AT_SALE_SQL),
     "items_bought_together": (baskets.run_items_bought_together, baskets.ITEMS_BOUGHT_TOGETHER_SQL),
+    "buying_sequences": (sequences.run_buying_sequences, sequences.BUYING_SEQUENCES_SQL),
     "standardize_labels": (standardizing.run_standardize_labels, standardizing.STANDARDIZE_LABELS_SQL),
     "duplicate_id_report": (merging.run_duplicate_id_report, merging.DUPLICATE_ID_REPORT_SQL),
 }
