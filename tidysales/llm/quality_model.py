@@ -1,8 +1,9 @@
 """Learn text quality from labelled examples with averaged word and character n-gram vectors.
 
 Every word has a hashed vector of its own and one for each run of three to five of its
-bytes; a text is the average of all of them, and a softmax over that average gives the
-class. Words that repeat nearby wording add a vector that says so. Training is
+characters; a text is the average of all of them, and a softmax over that average gives the
+class. Words that repeat nearby wording add a vector that says so, as an average of
+words can't tell a repeated line from prose. Training is
 stochastic gradient descent in numpy over a bounded sample of labelled texts. For
 scoring, the vectors collapse to one number per hash bucket, so scoring a text costs a
 lookup per word.
@@ -22,6 +23,8 @@ from tidysales.llm.words import Words, scramble, slices, split_words, window_has
 
 BUCKETS = 1 << 17
 TRAINING_ROWS = 3000
+#: Few examples are gone through more often, until so many steps are made.
+MIN_STEPS = 350
 GRAMS = (3, 4, 5)
 #: Buckets of the two features that are not made of a word's letters.
 SAME_AS_LAST, SEEN_BEFORE = BUCKETS, BUCKETS + 1
@@ -30,10 +33,10 @@ SAME_AS_LAST, SEEN_BEFORE = BUCKETS, BUCKETS + 1
 def word_features(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hash buckets of each distinct word's features, and where each word's start."""
     marked = pc.binary_join_element_wise("<", vocabulary, ">", "")
-    offsets = np.frombuffer(marked.buffers()[1], np.int32)[marked.offset : marked.offset + len(marked) + 1]
-    letters = np.frombuffer(marked.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]].astype(np.uint64) + np.uint64(1)
-    ends = np.repeat(offsets[1:] - offsets[0], np.diff(offsets))
-    owner = np.repeat(np.arange(len(vocabulary)), np.diff(offsets))
+    lengths = pc.utf8_length(marked).to_numpy().astype(np.int64)
+    letters = np.frombuffer("".join(marked.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
+    ends = np.repeat(np.cumsum(lengths), lengths)
+    owner = np.repeat(np.arange(len(vocabulary)), lengths)
     buckets = [(word_hashes(vocabulary) % np.uint64(BUCKETS)).astype(np.int64)]
     owners = [np.arange(len(vocabulary))]
     for width in GRAMS:
@@ -87,7 +90,7 @@ def train(texts: pa.Array, good: np.ndarray, size: int = 4, epochs: int = 4, rat
     words = split_words(texts)
     features, starts = word_features(words.vocabulary)
     extra = np.stack(repetition(words), 1) * REPEAT_WEIGHT
-    steps = max(1, epochs * -(-len(texts) // batch))
+    steps = max(MIN_STEPS, epochs * -(-len(texts) // batch))
     for step in range(steps if len(texts) else 0):
         if step % -(-len(texts) // batch) == 0:
             order = random.permutation(len(texts))
