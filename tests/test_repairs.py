@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tests.compare import assert_same_rows
 from tidysales.plans import cleaning, iterative, learning, publishing, reports
 from tidysales.sources.schemas import CLEAN_COLUMNS, RAW_COLUMNS, SHOP_TXNS
@@ -53,6 +55,20 @@ def test_learned_model_is_no_worse_than_category_means(spark, dataset):
     assert all(1 <= p["predicted_quantity"] <= 10 for p in preds)
 
 
+def test_no_task_learns_from_a_whole_large_partition(spark, monkeypatch):
+    # Sales made up for the test, all in one partition.
+    sale = "cast(id as string) || 'x' as transaction_id, 'Food' as category, 'Cash' as payment_method, 'Store' as location"
+    names = "'Yes' as discount_applied, 'Monday' as week_day, 'May' as month, 2.5D as price_per_unit, cast(id % 9 + 1 as double) as quantity"
+    clean = spark.range(0, 3000, 1, 1).selectExpr(*f"{sale}, {names}".split(", "))
+    learned_from = []
+    fit_trees = learning._fit_trees
+    monkeypatch.setattr(learning, "ROWS_PER_TASK", 500, raising=False)
+    monkeypatch.setattr(learning, "_fit_trees", lambda train, *args: learned_from.append(train) or fit_trees(train, *args))
+    learning.fit_quantity_model(clean, max_iter=1)
+    for train in learned_from:
+        assert max(r["count"] for r in train.groupBy(F.spark_partition_id()).count().collect()) <= 550
+
+
 def test_publish_round_trip_and_rerun(spark, dataset):
     clean = cleaning.clean_sales(shop_txns_in(spark, dataset))
     target = fresh_path(spark, "test_publish")

@@ -17,6 +17,7 @@ quantity, the category means win, which is the honest answer.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -31,6 +32,8 @@ from tidysales.plans.cleaning import clean_from
 
 CATEGORICAL = ["category", "payment_method", "location", "discount_applied", "week_day", "month"]
 LOWEST, HIGHEST = 1, 10
+# Boosting reads and caches whole partitions of the training rows again and again.
+ROWS_PER_TASK = 500_000
 # Relative validation gain the trees need over the category means to be chosen.
 REQUIRED_GAIN = 0.02
 
@@ -124,9 +127,24 @@ def _mae(model: QuantityModel, rows: DataFrame) -> float:
     return scored.agg(F.avg(F.abs(F.col("predicted_quantity") - F.col("quantity")))).first()[0] or 0.0
 
 
+def _training_rows(clean: DataFrame) -> DataFrame:
+    """Stored rows to learn from, with the columns that the models use.
+
+    Partitions of a file scan grow with the table; where one has more than
+    ``ROWS_PER_TASK`` rows, the rows are dealt out anew.
+    """
+    known = clean.where(F.col("quantity").isNotNull() & ~held_out(clean))
+    rows = known.select("transaction_id", *CATEGORICAL, "price_per_unit", "quantity").checkpoint(eager=True)
+    sizes = rows.groupBy(F.spark_partition_id()).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    if (largest or 0) <= ROWS_PER_TASK:
+        return rows
+    return rows.repartition(ceil(total / ROWS_PER_TASK)).checkpoint(eager=True)
+
+
 def fit_quantity_model(clean: DataFrame, max_iter: int = 8, max_depth: int = 3, seed: int = 7) -> QuantityModel:
     """Train both candidates, choose on validation rows, and refit the winner on all training rows."""
-    train_all = clean.where(F.col("quantity").isNotNull() & ~held_out(clean)).checkpoint(eager=True)
+    train_all = _training_rows(clean)
     fit_part = train_all.where(~_validation())
     check_part = train_all.where(_validation())
     trees = QuantityModel(_fit_trees(fit_part, max_iter, max_depth, seed), _category_means(fit_part))
