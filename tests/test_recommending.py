@@ -38,6 +38,21 @@ def test_small_and_empty_tables(spark):
     assert recommending.recommend_items(sales.limit(0)).count() == 0
 
 
+def test_learning_sends_factors_to_few_item_blocks(spark, monkeypatch):
+    # Purchases made up for the test. Every step sends a customer's factors once per block of items.
+    purchases = spark.range(400).selectExpr("'c' || id % 20 as customer_id", "'i' || id div 20 as item", "id % 3 + 1 as times")
+    models = []
+
+    class Watched(recommending.ALS):
+        def fit(self, ratings):
+            models.append(super().fit(ratings))
+            return models[-1]
+
+    monkeypatch.setattr(recommending, "ALS", Watched)
+    assert recommending.likely_items(purchases).count() == 200
+    assert models[0].itemFactors.rdd.getNumPartitions() <= 3
+
+
 def test_numbers_have_no_gaps(spark):
     values = spark.range(1000).selectExpr("cast(id % 300 as string) as name").repartition(7)
     numbered = number_values(values, "name", "number").collect()

@@ -15,6 +15,8 @@ TOP_ITEMS = 10
 HELD_OUT_DAYS = 90
 _FACTORS = 32
 _PURCHASES_PER_BLOCK = 5_000_000
+# Most customers buy from every block of items, so each step sends their factors once per block.
+_ITEM_BLOCKS = 3
 _SCHEMA = "basis string, customer_id string, rank int, item string"
 
 
@@ -32,7 +34,7 @@ def likely_items(purchases: DataFrame, k: int = TOP_ITEMS) -> DataFrame:
     blocks = max(10, ratings.count() // _PURCHASES_PER_BLOCK)
     learner = ALS(
         rank=_FACTORS, alpha=1.0, regParam=0.1, implicitPrefs=True, seed=1,
-        userCol="customer", itemCol="product", ratingCol="times", numUserBlocks=blocks, numItemBlocks=10,
+        userCol="customer", itemCol="product", ratingCol="times", numUserBlocks=blocks, numItemBlocks=_ITEM_BLOCKS,
     )
     best = learner.fit(ratings).recommendForAllUsers(k)
     ranked = best.select("customer", F.posexplode("recommendations.product").alias("place", "product"))
