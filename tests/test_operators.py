@@ -34,6 +34,13 @@ def test_best_per_key_takes_first_in_order(spark):
     assert got == [("j", 3, "a"), ("k", 1, "b")]
 
 
+def test_best_per_key_sorts_only_after_the_shuffle(spark):
+    rows = spark.range(100).selectExpr("id % 50 as key", "id as v")
+    plan = best_per_key(rows, "key", [F.col("v").desc()])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" in plan
+    assert "Sort" not in plan.split("Exchange")[1]
+
+
 def test_lookup_size_check(spark):
     df = spark.range(10).withColumn("name", F.col("id").cast("string"))
     assert materialize_lookup(df, 10).small
