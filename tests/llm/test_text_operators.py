@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -102,6 +102,7 @@ def test_operators_take_empty_tables(spark, nothing):
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.text(max_size=60), max_size=4))
+@example([":\U0003d000", "a\u088f"])
 def test_token_ids_equal_the_plain_tokenizer(texts):
     plain = Tokenizer.from_file(VOCABULARY)
     found = tokenizer(VOCABULARY).encode(pa.array(texts, pa.string()))

@@ -65,7 +65,8 @@ class WordTokenizer:
         parts: list[str] = []
         counts = np.zeros(len(words), np.int64)
         for k, word in enumerate(words):
-            if len(word) > LONG_PIECE or "<" in word and any(s in word for s in self.special):
+            # Libraries disagree on which characters of the newest scripts are letters; to Python these are unprintable.
+            if len(word) > LONG_PIECE or not word.isprintable() or "<" in word and any(s in word for s in self.special):
                 odd[k] = self.plain.encode(word, add_special_tokens=False).ids
                 continue
             if not word.isascii():
