@@ -7,8 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows
 from tests.conftest import table_dir
 from tidysales.plans import audits, merging, publishing, reports
+from tidysales.plans.cleaning import add_calendar_names
 from tidysales.sources import feed
 from tidysales.sources.schemas import CLEAN_SALES, FEED_LINES, SHOP_TXNS
 from tidysales.streaming import clean, jobs
@@ -102,6 +104,32 @@ def test_suite_writes_whole_reports(spark):
     assert sorted(map(str, stored.collect())) == sorted(map(str, expected.collect()))
 
 
+@pytest.mark.parametrize("rows", [0, 300])
+def test_suite_reads_the_sales_few_times_for_the_same_reports(spark, rows):
+    # Sales made up for the test: repeated ids, missing values in every column, a category without any revenue.
+    made = {
+        "transaction_id": "'T' || id % 250",
+        "customer_id": "'C' || id % 9",
+        "category": "'Food ' || id % 3",
+        "item": "'Item ' || id % 20",
+        "payment_method": "element_at(array('Cash', 'cash ', 'Card'), int(id % 3 + 1))",
+        "location": "element_at(array('Store', 'Online'), int(id % 2 + 1))",
+        "transaction_date": "date_add(date'2023-12-20', int(id % 40))",
+        "quantity_combined": "id % 5 - 1",
+        "imputed_total_spent": "if(id % 3 = 0, null, id * 0.5)",
+    }
+    columns = [f"cast(if(id % {11 + i} = 1, null, {value}) as {CLEAN_SALES[name].dataType.simpleString()}) as {name}" for i, (name, value) in enumerate(made.items())]
+    path = fresh_path(spark, "test_suite")
+    add_calendar_names(spark.range(rows).selectExpr(*columns)).write.parquet(path)
+    clean = spark.read.parquet(path)
+    suite = publishing.sales_report_suite(clean)
+    assert [name for name, report in suite.items() if report.inputFiles()] == ["customer_summary"]
+    for name, report in reports.SUITE.items():
+        expected = report(clean)
+        assert suite[name].dtypes == expected.dtypes
+        assert_same_rows([tuple(r) for r in suite[name].collect()], [tuple(r) for r in expected.collect()], expected.columns)
+
+
 def test_reconciling_nothing_counts_zero(spark):
     row = audits.revenue_reconciliation(spark.createDataFrame([], CLEAN_SALES)).first()
     assert (row.row_count, row.category_count, row.location_count) == (0, 0, 0)

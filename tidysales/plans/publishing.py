@@ -54,8 +54,15 @@ def store_clean(spark: SparkSession, folder: str, target: str) -> DataFrame:
 
 
 def sales_report_suite(clean: DataFrame) -> dict[str, DataFrame]:
-    """All sixteen reports over one (stored) clean table."""
-    return {name: report(clean) for name, report in reports.SUITE.items()}
+    """All sixteen reports over one (stored) clean table.
+
+    Reports that group by the same columns share one pass over the table: its totals are
+    stored, and the reports sum them up further.
+    """
+    sources = {}
+    for by, names in reports.SHARED_PASSES.items():
+        sources |= dict.fromkeys(names, reports.sales_totals(clean, *by).checkpoint())
+    return {name: report(sources.get(name, clean)) for name, report in reports.SUITE.items()}
 
 
 def write_report_suite(results: dict[str, DataFrame], target: str) -> DataFrame:

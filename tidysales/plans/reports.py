@@ -23,33 +23,52 @@ QTY = "quantity_combined"
 ID = "transaction_id"
 
 
-def _rev() -> Column:
-    return F.col(REV)
+# What the reports sum up, and how.
+MEASURES = (("count", ID), ("count", "payment_method"), ("count", REV), ("sum", REV), ("max", REV), ("min", REV), ("sum", QTY))
 
 
-def _transactions(alias: str) -> Column:
+def _measure(sales: DataFrame, how: str, column: str) -> Column:
+    """``column`` summed up over rows of the clean table, or over rows of :func:`sales_totals`."""
+    total = f"{column}_{how}"
+    if total not in sales.columns:
+        return getattr(F, how)(column)
+    return F.sum(total) if how == "count" else getattr(F, how)(total)
+
+
+def sales_totals(clean: DataFrame, *by: str) -> DataFrame:
+    """The sales summed up per ``by``. Reports that group by some of these columns take it in place of the clean table."""
+    return clean.groupBy(*by).agg(*[_measure(clean, how, column).alias(f"{column}_{how}") for how, column in MEASURES])
+
+
+def _transactions(sales: DataFrame, alias: str) -> Column:
     # Rows with a non-NULL transaction id; repeated ids count each time.
-    return F.count(F.col(ID)).alias(alias)
+    return _measure(sales, "count", ID).alias(alias)
+
 
+def _revenue(sales: DataFrame, alias: str) -> Column:
+    return _measure(sales, "sum", REV).alias(alias)
 
-def _revenue(alias: str) -> Column:
-    return F.sum(_rev()).alias(alias)
 
+def _mean_revenue(sales: DataFrame) -> Column:
+    if f"{REV}_sum" not in sales.columns:
+        return F.avg(REV)
+    return safe_ratio(_measure(sales, "sum", REV), _measure(sales, "count", REV))
 
-def _units(alias: str) -> Column:
-    return F.sum(F.col(QTY)).cast("bigint").alias(alias)
+
+def _units(sales: DataFrame, alias: str) -> Column:
+    return _measure(sales, "sum", QTY).cast("bigint").alias(alias)
 
 
 def avg_spend_by_week_day(clean: DataFrame) -> DataFrame:
     """Mean revenue per day of the week, highest first."""
-    return clean.groupBy("week_day").agg(F.avg(_rev()).alias("avg_spent")).orderBy(
+    return clean.groupBy("week_day").agg(_mean_revenue(clean).alias("avg_spent")).orderBy(
         F.col("avg_spent").desc_nulls_last()
     )
 
 
 def avg_spend_by_month(clean: DataFrame) -> DataFrame:
     """Mean revenue per month name, all years pooled, highest first."""
-    return clean.groupBy("month").agg(F.avg(_rev()).alias("avg_spent")).orderBy(
+    return clean.groupBy("month").agg(_mean_revenue(clean).alias("avg_spent")).orderBy(
         F.col("avg_spent").desc_nulls_last()
     )
 
@@ -57,7 +76,7 @@ def avg_spend_by_month(clean: DataFrame) -> DataFrame:
 def spend_overview(clean: DataFrame) -> DataFrame:
     """Mean, largest and smallest revenue over the whole table."""
     return clean.agg(
-        F.avg(_rev()).alias("avg_spent"), F.max(_rev()).alias("max_spent"), F.min(_rev()).alias("min_spent")
+        _mean_revenue(clean).alias("avg_spent"), _measure(clean, "max", REV).alias("max_spent"), _measure(clean, "min", REV).alias("min_spent")
     )
 
 
@@ -65,7 +84,7 @@ def transactions_by_year(clean: DataFrame) -> DataFrame:
     """Transaction rows per calendar year, most first."""
     return (
         clean.groupBy(F.year("transaction_date").alias("year"))
-        .agg(_transactions("transactions"))
+        .agg(_transactions(clean, "transactions"))
         .orderBy(F.col("transactions").desc())
     )
 
@@ -78,7 +97,7 @@ def revenue_by_hour_of_day(repaired: DataFrame) -> DataFrame:
     """
     sold = F.col("transaction_date")
     hour = F.when(sold != sold.cast("date").cast("timestamp_ntz"), F.hour(sold))
-    return repaired.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("transactions"), _revenue("revenue")).orderBy("hour")
+    return repaired.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("transactions"), _revenue(repaired, "revenue")).orderBy("hour")
 
 
 def month_by_year(clean: DataFrame, month: str = "January") -> DataFrame:
@@ -86,7 +105,7 @@ def month_by_year(clean: DataFrame, month: str = "January") -> DataFrame:
     per_year = (
         clean.where(F.col("month") == F.lit(month))
         .groupBy(F.year("transaction_date").alias("year"))
-        .agg(_transactions("transactions"), F.sum(_rev()).alias("_revenue"))
+        .agg(_transactions(clean, "transactions"), _revenue(clean, "_revenue"))
     )
     return per_year.select(
         "year",
@@ -100,8 +119,8 @@ def customer_summary(clean: DataFrame) -> DataFrame:
     return (
         clean.groupBy("customer_id")
         .agg(
-            round_half_away(F.avg(_rev()), 2).alias("avg_spent"),
-            _transactions("num_of_transactions"),
+            round_half_away(_mean_revenue(clean), 2).alias("avg_spent"),
+            _transactions(clean, "num_of_transactions"),
             F.min("transaction_date").alias("from_date"),
             F.max("transaction_date").alias("to_date"),
         )
@@ -112,7 +131,7 @@ def customer_summary(clean: DataFrame) -> DataFrame:
 def category_summary(clean: DataFrame) -> DataFrame:
     """Per category: revenue, transactions, units and revenue per unit."""
     per_cat = clean.groupBy("category").agg(
-        _revenue("total_spent"), _transactions("count_transactions"), _units("quantity")
+        _revenue(clean, "total_spent"), _transactions(clean, "count_transactions"), _units(clean, "quantity")
     )
     return per_cat.withColumn(
         "avg_spent_per_item", safe_ratio(F.col("total_spent"), F.col("quantity").cast("double"))
@@ -121,7 +140,7 @@ def category_summary(clean: DataFrame) -> DataFrame:
 
 def top_items_per_category_by_count(clean: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` items with most transactions in each category."""
-    per_item = clean.groupBy("category", "item").agg(_transactions("transactions"))
+    per_item = clean.groupBy("category", "item").agg(_transactions(clean, "transactions"))
     return top_k_within(per_item, ["category"], "transactions", "item", k).select(
         "category", "item", "transactions", F.col("rank").cast("int")
     )
@@ -129,7 +148,7 @@ def top_items_per_category_by_count(clean: DataFrame, k: int = 5) -> DataFrame:
 
 def top_items_per_category_by_revenue(clean: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` highest-revenue items in each category."""
-    per_item = clean.groupBy("category", "item").agg(_revenue("total_spent"))
+    per_item = clean.groupBy("category", "item").agg(_revenue(clean, "total_spent"))
     return top_k_within(per_item, ["category"], "total_spent", "item", k).select(
         "category", "item", "total_spent", F.col("rank").cast("int")
     )
@@ -137,7 +156,7 @@ def top_items_per_category_by_revenue(clean: DataFrame, k: int = 5) -> DataFrame
 
 def top_items_by_quantity(clean: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` items with most units sold."""
-    per_item = clean.groupBy("item").agg(_units("quantity"))
+    per_item = clean.groupBy("item").agg(_units(clean, "quantity"))
     return top_k_overall(per_item, "quantity", "item", k).select(
         "item", "quantity", F.col("rank").cast("int")
     )
@@ -145,7 +164,7 @@ def top_items_by_quantity(clean: DataFrame, k: int = 10) -> DataFrame:
 
 def top_items_by_revenue(clean: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` items with most revenue."""
-    per_item = clean.groupBy("item").agg(_revenue("revenue"))
+    per_item = clean.groupBy("item").agg(_revenue(clean, "revenue"))
     return top_k_overall(per_item, "revenue", "item", k).select(
         "item", "revenue", F.col("rank").cast("int")
     )
@@ -154,8 +173,8 @@ def top_items_by_revenue(clean: DataFrame, k: int = 10) -> DataFrame:
 def payment_summary(clean: DataFrame) -> DataFrame:
     """Per payment method (exact text): uses and mean revenue."""
     return clean.groupBy("payment_method").agg(
-        F.count(F.col("payment_method")).alias("count_payment_method"),
-        F.avg(_rev()).alias("avg_transaction_value"),
+        _measure(clean, "count", "payment_method").alias("count_payment_method"),
+        _mean_revenue(clean).alias("avg_transaction_value"),
     )
 
 
@@ -164,8 +183,8 @@ def payment_location_summary(clean: DataFrame) -> DataFrame:
     return (
         clean.groupBy("payment_method", "location")
         .agg(
-            F.count(F.col("payment_method")).alias("count_payment_method"),
-            _revenue("sum_transaction_value"),
+            _measure(clean, "count", "payment_method").alias("count_payment_method"),
+            _revenue(clean, "sum_transaction_value"),
         )
         .orderBy(F.col("sum_transaction_value").desc_nulls_last())
     )
@@ -174,13 +193,13 @@ def payment_location_summary(clean: DataFrame) -> DataFrame:
 def location_summary(clean: DataFrame) -> DataFrame:
     """Per location: transactions, mean and total revenue."""
     return clean.groupBy("location").agg(
-        _transactions("count_transactions"), F.avg(_rev()).alias("avg_spent"), _revenue("total_spent")
+        _transactions(clean, "count_transactions"), _mean_revenue(clean).alias("avg_spent"), _revenue(clean, "total_spent")
     )
 
 
 def top_items_per_location_by_quantity(clean: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` items with most units sold at each location."""
-    per_item = clean.groupBy("location", "item").agg(_units("sum_quantity"))
+    per_item = clean.groupBy("location", "item").agg(_units(clean, "sum_quantity"))
     return top_k_within(per_item, ["location"], "sum_quantity", "item", k).select(
         "item", "location", "sum_quantity", F.col("rank").cast("int")
     )
@@ -188,7 +207,7 @@ def top_items_per_location_by_quantity(clean: DataFrame, k: int = 10) -> DataFra
 
 def top_items_per_location_by_revenue(clean: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest-revenue items at each location."""
-    per_item = clean.groupBy("location", "item").agg(_revenue("total_spent"))
+    per_item = clean.groupBy("location", "item").agg(_revenue(clean, "total_spent"))
     return top_k_within(per_item, ["location"], "total_spent", "item", k).select(
         "item", "location", "total_spent", F.col("rank").cast("int")
     )
@@ -201,7 +220,7 @@ def monthly_revenue(clean: DataFrame) -> DataFrame:
     """Transactions, revenue and units per calendar year and month."""
     d = F.col("transaction_date")
     per_month = clean.groupBy(F.year(d).alias("year"), F.month(d).alias("month_num")).agg(
-        _transactions("transactions"), _revenue("revenue"), _units("quantity")
+        _transactions(clean, "transactions"), _revenue(clean, "revenue"), _units(clean, "quantity")
     )
     name = month_name(F.make_date(F.col("year"), F.col("month_num"), F.lit(1)))
     return per_month.select(
@@ -212,7 +231,7 @@ def monthly_revenue(clean: DataFrame) -> DataFrame:
 def daily_revenue(clean: DataFrame) -> DataFrame:
     """Transactions, revenue and units per sale day; days without sales are absent."""
     per_day = clean.groupBy(F.col("transaction_date").alias("sale_date")).agg(
-        _transactions("transactions"), _revenue("revenue"), _units("quantity")
+        _transactions(clean, "transactions"), _revenue(clean, "revenue"), _units(clean, "quantity")
     )
     return per_day.select(
         "sale_date", week_day_name(F.col("sale_date")).alias("week_day"), "transactions", "revenue", "quantity"
@@ -222,13 +241,13 @@ def daily_revenue(clean: DataFrame) -> DataFrame:
 def customer_category_summary(clean: DataFrame) -> DataFrame:
     """Per customer and category: transactions, revenue and units."""
     return clean.groupBy("customer_id", "category").agg(
-        _transactions("transactions"), _revenue("revenue"), _units("quantity")
+        _transactions(clean, "transactions"), _revenue(clean, "revenue"), _units(clean, "quantity")
     )
 
 
 def top_customers_by_revenue(clean: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` customers with most revenue."""
-    per_customer = clean.groupBy("customer_id").agg(_revenue("revenue"), _transactions("transactions"))
+    per_customer = clean.groupBy("customer_id").agg(_revenue(clean, "revenue"), _transactions(clean, "transactions"))
     return top_k_overall(per_customer, "revenue", "customer_id", k).select(
         "customer_id", "revenue", "transactions", F.col("rank").cast("int")
     )
@@ -237,21 +256,21 @@ def top_customers_by_revenue(clean: DataFrame, k: int = 10) -> DataFrame:
 def category_year_summary(clean: DataFrame) -> DataFrame:
     """Per category and year: transactions, revenue and units."""
     return clean.groupBy("category", F.year("transaction_date").alias("year")).agg(
-        _transactions("transactions"), _revenue("revenue"), _units("quantity")
+        _transactions(clean, "transactions"), _revenue(clean, "revenue"), _units(clean, "quantity")
     )
 
 
 def discount_summary(clean: DataFrame) -> DataFrame:
     """Transactions and revenue with a discount, without, and where unknown."""
     return clean.groupBy("discount_applied").agg(
-        _transactions("transactions"), _revenue("revenue"), F.avg(_rev()).alias("avg_spent")
+        _transactions(clean, "transactions"), _revenue(clean, "revenue"), _mean_revenue(clean).alias("avg_spent")
     )
 
 
 def category_payment_mix(clean: DataFrame) -> DataFrame:
     """Per category and payment method: transactions and revenue."""
     return clean.groupBy("category", "payment_method").agg(
-        _transactions("transactions"), _revenue("revenue")
+        _transactions(clean, "transactions"), _revenue(clean, "revenue")
     )
 
 
@@ -292,6 +311,19 @@ SUITE = {
     "top_items_per_location_by_revenue": top_items_per_location_by_revenue,
 }
 
+# Reports of the suite that can share one pass over the sales, by the columns that they group by.
+# Customers have a pass of their own: together with other columns they make about as many groups as sales.
+SHARED_PASSES = {
+    ("transaction_date", "week_day", "month"): (
+        "avg_spend_by_week_day", "avg_spend_by_month", "transactions_by_year", "month_by_year",
+    ),
+    ("category", "item", "location"): (
+        "category_summary", "top_items_per_category_by_count", "top_items_per_category_by_revenue", "top_items_by_quantity",
+        "top_items_by_revenue", "top_items_per_location_by_quantity", "top_items_per_location_by_revenue",
+    ),
+    ("payment_method", "location"): ("spend_overview", "payment_summary", "payment_location_summary", "location_summary"),
+}
+
 
 # --- jobs over a folder of tables -------------------------------------------------
 
