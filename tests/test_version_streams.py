@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.conftest import table_dir
 from tidysales.operators.dedupe import best_per_key
+from tidysales.operators.merge import as_table_candidates
 from tidysales.plans import merging
-from tidysales.sources.schemas import SHOP_TXNS
+from tidysales.sources.schemas import RAW_COLUMNS, SHOP_TXNS
 from tidysales.sources.tables import feed_lines_in, shop_txns_in
 from tidysales.streaming import feed_merge, first_arrival
 from tidysales.streaming.jobs import landing_stream
@@ -67,3 +71,29 @@ def test_an_unfinished_compaction_is_never_read(spark):
     before = rows(table.read(spark))
     raw.limit(1).write.parquet(f"{place}/bases/stopped_halfway")
     assert_same_rows(rows(table.read(spark)), before)
+
+
+def test_a_compacted_table_is_read_as_stored(spark):
+    # Sales made up for the test: each id three times, some without an id or a load time, all copies at first.
+    sale = [F.lit(None).cast(f.dataType).alias(f.name) for f in SHOP_TXNS.fields if f.name not in ("transaction_id", "quantity", "loaded_at")]
+    number = F.col("id") % 40
+    made = spark.range(120).select(
+        F.when(number > 3, F.concat(F.lit("T"), number)).alias("transaction_id"),
+        F.floor(F.col("id") / 80).cast("double").alias("quantity"),
+        F.when(number % 5 > 0, F.make_timestamp_ntz(F.lit(2024), F.lit(3), F.lit(1), number % 24, F.lit(0), F.lit(0))).alias("loaded_at"),
+        *sale,
+    )
+    candidates = as_table_candidates(made, RAW_COLUMNS)
+    later = candidates.where("transaction_id in ('T5', 'T6')").withColumns({"loaded_at": F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz"), "_source_rank": F.lit(1)})
+    table = feed_merge.merged_sales(fresh_path(spark, "test_compacted"))
+    table.start_from(candidates)
+    for batch_id, all_rows in ((None, candidates), (0, candidates.unionByName(later))):
+        if batch_id is not None:
+            table(later, batch_id)
+        expected = rows(best_per_key(all_rows.select(*table.schema.names), table.key, table.order()))
+        assert len(expected) == 37
+        assert_same_rows(rows(table.read(spark)), expected)
+        table.compact(spark)
+        compacted = table.read(spark)
+        assert "Exchange" not in compacted._jdf.queryExecution().executedPlan().toString()
+        assert_same_rows(rows(compacted), expected)
